@@ -57,3 +57,29 @@ def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOU
         parts.append(F.struct(F.lit(i + 1).cast("long").alias("step"), F.lit(stage).alias("stage"),
                               F.col(stage).cast("long").alias("rows"), removed.cast("long").alias("removed")))
     return totals.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
+
+
+def exclusion_audit(flagged: DataFrame) -> DataFrame:
+    """Keys each exclusion removed, applied alone to non-empty cleaned rows.
+
+    ``flagged`` comes from :func:`seatwise.operators.exclusions.flag_rows`.
+    Every row is expanded into the audit keys that remove it (usually none),
+    then one grouped count covers all four exclusions.
+    """
+    base = flagged.where(~is_empty_session())
+    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("date")
+
+    def key(name, cinema, film, hall, release_date, when):
+        return F.when(when, F.struct(F.lit(name).alias("exclusion"), cinema.alias("cinema"), film.alias("film"),
+                                     hall.alias("hall"), release_date.alias("release_date")))
+
+    keys = F.array(
+        key("sparse", F.col("cinema"), F.col("film"), null_s, null_d, F.col("is_sparse")),
+        key("hall", F.col("cinema"), null_s, F.col("hall"), null_d, F.col("hall_listed")),
+        key("midnight", null_s, F.col("film"), null_s, F.col("release_date"), F.col("release_date").isNotNull()),
+        key("private", F.col("cinema"), F.col("film"), null_s, null_d,
+            F.col("is_cold") & (F.col("occupancy_band") == "high")),
+    )
+    return (base.select(F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"))
+            .groupBy("k.exclusion", "k.cinema", "k.film", "k.hall", "k.release_date")
+            .agg(F.count(F.lit(1)).alias("removed_rows")))

@@ -53,10 +53,14 @@ def pair_sums(clean: DataFrame, scope=(), keeps: dict[str, Column] | None = None
     return clean.where(F.col("cinema").isNotNull()).groupBy(*scope, *PAIR).agg(*aggs)
 
 
-def kept_pairs(sums: DataFrame, name: str = "retained", scope=(), sparse_max: int = 2) -> DataFrame:
-    """Second-pass pair sums: pairs that are not sparse and keep a row."""
+def kept_pairs(sums: DataFrame, name: str = "retained", scope=(), sparse_max=2) -> DataFrame:
+    """Second-pass pair sums: pairs that are not sparse and keep a row.
+
+    ``sparse_max`` is a number or a column (a threshold per scope).
+    """
+    limit = sparse_max if isinstance(sparse_max, Column) else F.lit(sparse_max)
     return (sums
-            .where((F.col("session_count") > sparse_max) & (F.col(f"{name}__session_count") > 0))
+            .where((F.col("session_count") > limit) & (F.col(f"{name}__session_count") > 0))
             .select(*scope, *PAIR,
                     *[F.col(f"{name}__{m}").alias(m) for m in ("session_count", "seats", "admissions", "revenue")]))
 

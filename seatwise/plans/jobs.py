@@ -14,7 +14,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise import schema
-from seatwise.operators import exclusions as ex
+from seatwise.operators import approx, audit, exclusions as ex, profiles, quality
+from seatwise.operators.cleaning import clean_sessions
+from seatwise.operators.pairs import pair_flags
+from seatwise.plans import scoped
 from seatwise.operators.ranking import cinema_ranking as rank_cinemas, loss_bounds as bounds_of
 from seatwise.plans.output import read_table, report_folder, write_table
 from seatwise.plans.report import ReportInputs, metrics_from_rows, with_exclusions
@@ -117,8 +120,6 @@ def run_report(spark: SparkSession, raw: DataFrame, root: str, start=START, end=
     named from the range.  Rerunning replaces the folder's tables.  With
     ``halls`` and ``releases`` the optional exclusions are applied too.
     """
-    from seatwise.operators.audit import stage_counts as count_stages
-
     configure(spark)
     r = ReportInputs.from_raw(raw, start, end)
     r.clean = r.clean.persist(StorageLevel.MEMORY_AND_DISK)
@@ -137,7 +138,7 @@ def run_report(spark: SparkSession, raw: DataFrame, root: str, start=START, end=
             "retained_sessions": retained.select(*schema.RETAINED_COLUMNS).sortWithinPartitions("cinema", "film"),
             "sparse_pairs": r.sparse,
             "cold_pairs": r.cold,
-            "stage_counts": count_stages(raw, start, end),
+            "stage_counts": audit.stage_counts(raw, start, end),
         }
         paths = {}
         for name, df in tables.items():
@@ -173,3 +174,205 @@ def write_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
+
+
+# Quality of the landed data --------------------------------------------------
+
+def _current(spark: SparkSession, tables_dir: str, keep_start_text: bool = False) -> DataFrame:
+    configure(spark)
+    return landed.current_sessions(screenings(spark, tables_dir), START, END, keep_start_text)
+
+
+def validate_screenings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate(_current(spark, tables_dir, keep_start_text=True))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspect current rows with their reasons, written to their own table."""
+    path = f"{output_root(spark)}/quarantine"
+    write_table(quality.quarantine(_current(spark, tables_dir)), path)
+    return read_table(spark, path)
+
+
+def duplicate_screening_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_rows(_current(spark, tables_dir))
+
+
+def business_day_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.business_day_rejects(_current(spark, tables_dir))
+
+
+def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delivery_manifest(screenings(spark, tables_dir))
+
+
+def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.redelivery_diff(screenings(spark, tables_dir))
+
+
+def missing_file_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_file_days(screenings(spark, tables_dir), START, END)
+
+
+def cinema_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cinema_name_variants(_current(spark, tables_dir))
+
+
+def hall_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.hall_capacity_changes(report(spark, tables_dir).clean)
+
+
+def occupancy_text_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.occupancy_text_mismatch(_current(spark, tables_dir))
+
+
+def normalize_film_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.title_map(_current(spark, tables_dir))
+
+
+# Profiles of cleaned and retained sessions ----------------------------------
+
+def hourly_occupancy_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.hourly_profile(report(spark, tables_dir).clean)
+
+
+def cinema_daily_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.cinema_daily_box_office(report(spark, tables_dir).clean)
+
+
+def hall_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.hall_occupancy(report(spark, tables_dir).clean, excluded_halls(spark, tables_dir))
+
+
+def film_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.film_daily_trend(report(spark, tables_dir).clean)
+
+
+def new_release_first_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.new_release_first_week(report(spark, tables_dir).clean, film_releases(spark, tables_dir),
+                                           START, END)
+
+
+def format_tag_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = _current(spark, tables_dir).withColumn("film_raw", F.col("film"))
+    return profiles.format_mix(clean_sessions(current))
+
+
+def cinema_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.cinema_day_coverage(report(spark, tables_dir).clean, START, END)
+
+
+def zero_capacity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.zero_capacity_sessions(report(spark, tables_dir).clean)
+
+
+def occupancy_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.occupancy_band_counts(report(spark, tables_dir).clean)
+
+
+def release_list_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.release_list_check(film_releases(spark, tables_dir), report(spark, tables_dir).clean)
+
+
+def hall_list_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.hall_list_check(excluded_halls(spark, tables_dir), report(spark, tables_dir).retained)
+
+
+def session_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.session_share(report(spark, tables_dir).metrics)
+
+
+def cinema_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.cinema_totals(report(spark, tables_dir).metrics)
+
+
+def average_ticket_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.average_ticket_price(report(spark, tables_dir).metrics)
+
+
+def top_revenue_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.top_revenue_pairs(report(spark, tables_dir).metrics)
+
+
+def worst_film_per_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.worst_film_per_cinema(report(spark, tables_dir).metrics)
+
+
+def proportional_seat_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.proportional_seat_targets(report(spark, tables_dir).metrics)
+
+
+def market_film_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.market_film_efficiency(report(spark, tables_dir).metrics)
+
+
+def pair_session_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.pair_session_histogram(report(spark, tables_dir).profile)
+
+
+def dropped_cinemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = report(spark, tables_dir)
+    return profiles.dropped_cinemas(r.profile, r.ranking())
+
+
+def benefit_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.benefit_ranking(report(spark, tables_dir).ranking())
+
+
+# Audits ----------------------------------------------------------------------
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return audit.stage_counts(screenings(spark, tables_dir), START, END)
+
+
+def exclusion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = report(spark, tables_dir)
+    flagged = ex.flag_rows(r.clean, pair_flags(r.profile, r.sparse_max),
+                           excluded_halls(spark, tables_dir), film_releases(spark, tables_dir))
+    return audit.exclusion_audit(flagged)
+
+
+# Scoped rankings -------------------------------------------------------------
+
+def daily_cinema_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoped.daily_ranking(report(spark, tables_dir).clean)
+
+
+def weekly_cinema_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoped.weekly_ranking(report(spark, tables_dir).clean)
+
+
+def weekpart_cinema_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoped.weekpart_ranking(report(spark, tables_dir).clean)
+
+
+def rolling_seven_day_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoped.rolling_ranking(report(spark, tables_dir).clean, START + dt.timedelta(days=6), END)
+
+
+def ranking_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoped.ranking_change(report(spark, tables_dir).clean, dt.date(2025, 6, 15))
+
+
+def sparse_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoped.threshold_sweep(report(spark, tables_dir))
+
+
+def exclusion_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoped.exclusion_sensitivity(report(spark, tables_dir), excluded_halls(spark, tables_dir),
+                                        film_releases(spark, tables_dir))
+
+
+# Approximate aggregates ------------------------------------------------------
+
+def approx_distinct_films_per_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.distinct_films_per_cinema(report(spark, tables_dir).clean)
+
+
+def approx_heavy_hitter_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_hitter_films(report(spark, tables_dir).clean)
+
+
+def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.occupancy_quantiles(report(spark, tables_dir).retained)

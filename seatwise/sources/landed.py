@@ -21,14 +21,16 @@ def read_screenings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.SCREENINGS).parquet(path)
 
 
-def typed_sessions(raw: DataFrame) -> DataFrame:
+def typed_sessions(raw: DataFrame, keep_start_text: bool = False) -> DataFrame:
     """Landed rows with the start time parsed and the file's business day."""
+    extra = ["start_time"] if keep_start_text else []
     return raw.select(
         "cinema", "hall", "film",
         parse_start("start_time").alias("start_ts"),
         "status", "revenue", "admissions", "seats", "occupancy_text",
         "session_code", "file_name", "landed_at",
         file_date_of("file_name").alias("file_date"),
+        *extra,
     )
 
 
@@ -51,10 +53,10 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return semi_join(raw, latest_deliveries(raw), ["file_name", "landed_at"])
 
 
-def current_sessions(raw: DataFrame, start, end) -> DataFrame:
+def current_sessions(raw: DataFrame, start, end, keep_start_text: bool = False) -> DataFrame:
     """Typed current rows of files dated in [start, end]."""
     ranged = raw.where(file_date_of("file_name").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
-    return typed_sessions(current_rows(ranged))
+    return typed_sessions(current_rows(ranged), keep_start_text)
 
 
 def write_sessions(df: DataFrame, path: str) -> None:
