@@ -37,8 +37,8 @@ def hourly_profile(clean: DataFrame) -> DataFrame:
             .withColumn("occupancy", ratio("admissions", "seats", 4)))
 
 
-def cinema_daily_box_office(clean: DataFrame) -> DataFrame:
-    return clean.where(F.col("cinema").isNotNull()).groupBy("cinema", "session_date").agg(*_measures())
+def cinema_daily_box_office(clean: DataFrame, scope=()) -> DataFrame:
+    return clean.where(F.col("cinema").isNotNull()).groupBy(*scope, "cinema", "session_date").agg(*_measures())
 
 
 def hall_occupancy(clean: DataFrame, halls: DataFrame) -> DataFrame:

@@ -494,3 +494,9 @@ j AS (SELECT cin.cinema, d_r.efficiency_rank AS rank_default, h_r.efficiency_ran
       LEFT JOIN p_r USING (cinema))
 SELECT *, greatest(abs(rank_default - rank_halls), abs(rank_default - rank_midnight),
                    abs(rank_default - rank_private))::BIGINT AS max_shift FROM j""")
+
+STREAM_LATE_DELIVERY_ALERTS = ("SELECT file_name, landed_at, file_date, hours_late, rows, delivery_no > 1 AS redelivery "
+                               "FROM (" + DELIVERY_MANIFEST + ") WHERE hours_late > 24")
+DAILY_CSV_ROUND_TRIP = CHAIN + """
+SELECT cinema, hall, film, start_ts, status, revenue, admissions, seats, occupancy_text, session_code, file_name,
+       file_date FROM current_rows"""

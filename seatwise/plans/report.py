@@ -17,7 +17,7 @@ from seatwise.operators.metrics import film_metrics
 from seatwise.operators.pairs import (PAIR, cold_pairs, kept_pairs, pair_flags, pair_profile, pair_sums,
                                       sparse_pairs)
 from seatwise.operators.ranking import cinema_ranking
-from seatwise.sources.landed import current_sessions
+from seatwise.sources.landed import current_sessions, in_date_range
 
 SPARSE_MAX = 2
 
@@ -37,8 +37,15 @@ class ReportInputs:
 
     @classmethod
     def from_raw(cls, raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR, **kw) -> "ReportInputs":
+        """From landed rows: latest deliveries of files dated in the range."""
         return cls(clean_sessions(current_sessions(raw, start, end), day_start_hour), **kw)
 
+    @classmethod
+    def from_sessions(cls, sessions: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR,
+                      **kw) -> "ReportInputs":
+        """From typed current session rows (start_ts, file_date, ...)."""
+        return cls(clean_sessions(in_date_range(sessions, start, end), day_start_hour), **kw)
+
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()

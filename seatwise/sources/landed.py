@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from seatwise import schema
 from seatwise.functions.times import file_date_of, parse_start
 from seatwise.operators.joins import semi_join
+from seatwise.session import ensure_checkpoint_dir
 
 
 def read_screenings(spark: SparkSession, path: str) -> DataFrame:
@@ -59,21 +61,69 @@ def current_sessions(raw: DataFrame, start, end, keep_start_text: bool = False)
     return typed_sessions(current_rows(ranged), keep_start_text)
 
 
+SESSION_TABLE = T.StructType([
+    T.StructField("cinema", T.StringType()),
+    T.StructField("hall", T.StringType()),
+    T.StructField("film", T.StringType()),
+    T.StructField("start_ts", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("revenue", T.DecimalType(18, 2)),
+    T.StructField("admissions", T.LongType()),
+    T.StructField("seats", T.LongType()),
+    T.StructField("occupancy_text", T.StringType()),
+    T.StructField("session_code", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("file_date", T.DateType()),
+    T.StructField("file_name", T.StringType()),
+])
+
+
 def write_sessions(df: DataFrame, path: str) -> None:
-    """Write the session table partitioned by file_date.
+    """Write the session table partitioned by file_date, then file_name.
 
-    Dynamic partition overwrite replaces exactly the day partitions present
-    in ``df``; rerunning after a stop rewrites those days and never appends
-    a second copy.
+    Dynamic partition overwrite replaces exactly the (day, file) partitions
+    present in ``df``: rerunning after a stop rewrites them and never
+    appends a second copy, and a re-delivered file replaces only itself.
     """
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("file_date")
+       .partitionBy("file_date", "file_name")
        .parquet(path))
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schema.SESSION_COLUMNS)
+    return spark.read.schema(SESSION_TABLE).parquet(path).select(*schema.SESSION_COLUMNS)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema(SESSION_TABLE).parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def upsert_deliveries(spark: SparkSession, batch: DataFrame, path: str, start, end) -> None:
+    """Merge a batch of landed rows into the session table at ``path``.
+
+    For each file in the batch, the rows of its latest delivery replace all
+    rows the table holds for that file, unless the table already holds a
+    later delivery.  Files absent from the batch are untouched, and applying
+    the same batch again changes nothing.  The decision table (one row per
+    file) is checkpointed first, so the write does not read the partitions
+    it replaces.
+    """
+    incoming = current_sessions(batch, start, end)
+    files = latest_deliveries(incoming.select("file_name", "landed_at"))
+    if table_exists(spark, path):
+        held = (read_sessions(spark, path).groupBy("file_name")
+                .agg(F.max("landed_at").alias("_held_at")))
+        files = (files.join(held, "file_name", "left")
+                 .where(F.col("_held_at").isNull() | (F.col("_held_at") <= F.col("landed_at")))
+                 .drop("_held_at"))
+    ensure_checkpoint_dir(spark)
+    files = files.checkpoint(eager=True)
+    write_sessions(semi_join(incoming, files, ["file_name", "landed_at"]), path)
 
 
 def _as_date(value):
