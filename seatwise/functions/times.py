@@ -36,9 +36,19 @@ def business_day_end(day, day_start_hour: int = 6) -> Column:
     return business_day_start(day, day_start_hour) + F.make_dt_interval(F.lit(1))
 
 
+def business_day_of(ts, day_start_hour: int = 6) -> Column:
+    """The business day a start time belongs to: its date once shifted back
+    by ``day_start_hour`` hours."""
+    return (_col(ts) - F.make_dt_interval(F.lit(0), F.lit(day_start_hour))).cast("date")
+
+
 def in_business_day(ts, day, day_start_hour: int = 6) -> Column:
-    t = _col(ts)
-    return (t >= business_day_start(day, day_start_hour)) & (t < business_day_end(day, day_start_hour))
+    """True when ``ts`` lies in business day ``day``.
+
+    Written as one comparison of dates, so each row evaluates the start time
+    and the day once rather than once per bound.
+    """
+    return business_day_of(ts, day_start_hour) == _col(day)
 
 
 def file_date_of(file_name) -> Column:
