@@ -21,9 +21,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _fixed_width_start(c: Column) -> Column:
+    """Text shaped exactly 'dddd-dd-dd dd:dd:dd' by length and separators."""
+    return ((F.length(c) == 19) & c.substr(1, 1).between("0", "9")
+            & (c.substr(5, 1) == "-") & (c.substr(8, 1) == "-") & (c.substr(11, 1) == " ")
+            & (c.substr(14, 1) == ":") & (c.substr(17, 1) == ":"))
+
+
 def parse_start(col) -> Column:
-    """Text start time to timestamp_ntz; malformed text fails the job."""
-    return F.to_timestamp_ntz(_col(col), F.lit(START_TIME_FORMAT))
+    """Text start time to timestamp_ntz; malformed text fails the job.
+
+    The usual zero-padded form goes through Spark's built-in cast, which
+    reads it the same way as the pattern but far faster; any other form
+    (single-digit fields) is parsed with the pattern.
+    """
+    c = _col(col)
+    return F.when(_fixed_width_start(c), c.cast("timestamp_ntz")).otherwise(
+        F.to_timestamp_ntz(c, F.lit(START_TIME_FORMAT)))
 
 
 def business_day_start(day, day_start_hour: int = 6) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from seatwise import schema
 from seatwise.functions.times import file_date_of, parse_start
-from seatwise.operators.joins import semi_join
+from seatwise.operators.joins import semi_join, sized_side
 from seatwise.session import ensure_checkpoint_dir
 
 
@@ -24,14 +24,19 @@ def read_screenings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def typed_sessions(raw: DataFrame, keep_start_text: bool = False) -> DataFrame:
-    """Landed rows with the start time parsed and the file's business day."""
+    """Landed rows with the start time parsed and the file's business day.
+
+    A ``file_date`` column already on ``raw`` (joined from the per-file
+    delivery table) is used as it is; otherwise it is read from the name.
+    """
     extra = ["start_time"] if keep_start_text else []
+    file_date = F.col("file_date") if "file_date" in raw.columns else file_date_of("file_name")
     return raw.select(
         "cinema", "hall", "film",
         parse_start("start_time").alias("start_ts"),
         "status", "revenue", "admissions", "seats", "occupancy_text",
         "session_code", "file_name", "landed_at",
-        file_date_of("file_name").alias("file_date"),
+        file_date.alias("file_date"),
         *extra,
     )
 
@@ -55,10 +60,26 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return semi_join(raw, latest_deliveries(raw), ["file_name", "landed_at"])
 
 
+def current_files(raw: DataFrame, start, end) -> DataFrame:
+    """Latest delivery of each file dated in [start, end], with its date.
+
+    One row per file: the file date is parsed here once per file rather
+    than once per landed row.
+    """
+    return in_date_range(latest_deliveries(raw).withColumn("file_date", file_date_of("file_name")), start, end)
+
+
 def current_sessions(raw: DataFrame, start, end, keep_start_text: bool = False) -> DataFrame:
-    """Typed current rows of files dated in [start, end]."""
-    ranged = raw.where(file_date_of("file_name").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
-    return typed_sessions(current_rows(ranged), keep_start_text)
+    """Typed current rows of files dated in [start, end].
+
+    The per-file table is checked for size and broadcast, so the rows are
+    matched to their file's latest delivery without shuffling them.  Its
+    (file_name, landed_at) keys are unique, so the inner join keeps every
+    current row exactly once, repeats included.
+    """
+    files = sized_side(current_files(raw, start, end))
+    rows = raw.join(files, ["file_name", "landed_at"], "inner")
+    return typed_sessions(rows, keep_start_text)
 
 
 SESSION_TABLE = T.StructType([

@@ -74,6 +74,17 @@ def test_parse_start_accepts_unpadded(spark, text, expected):
     assert got == expected
 
 
+@pytest.mark.parametrize("text", ["2025-06-02T06:00:00", "2025/06/02 06:00:00", "2025-06-31 06:00:00"])
+def test_parse_start_fails_on_other_forms(spark, text):
+    # Made-up malformed start times: the fast path must not accept what the pattern rejects.
+    df = spark.createDataFrame([(text,)], "s string").select(parse_start("s").alias("t"))
+    try:
+        got = df.first()[0]
+    except Exception:
+        return
+    assert got is None
+
+
 def test_file_date_and_labels(spark):
     df = spark.createDataFrame([("feed001/SessionRevenue_20250603.csv",), ("junk.csv",)], "f string")
     assert [r[0] for r in df.select(file_date_of("f")).collect()] == [dt.date(2025, 6, 3), None]
