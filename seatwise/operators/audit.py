@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from seatwise.functions.times import file_date_of, in_business_day, parse_start
+from seatwise.functions.times import in_business_day, parse_start
 from seatwise.functions.titles import normalize_title
 from seatwise.operators.cleaning import DAY_START_HOUR, OPEN_STATUSES, is_empty_session
 from seatwise.operators.joins import sized_side
 from seatwise.operators.pairs import PAIR
-from seatwise.sources.landed import _as_date, latest_deliveries
+from seatwise.sources.landed import current_files
 
 STAGES = ("landed", "current", "in_business_day", "cleaned", "non_empty", "retained")
 
@@ -18,18 +18,20 @@ def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOU
                  open_statuses=OPEN_STATUSES, sparse_max: int = 2) -> DataFrame:
     """Rows remaining and removed at each stage, from one pass over the rows.
 
-    Each landed row is tagged with the last stage it reaches; a single
-    global aggregation (partial per task) then counts every stage.
+    Each landed row is tagged with the stages it reaches and counted per
+    (cinema, normalized film) in one grouped aggregation, partial per task,
+    so a hot pair adds one partial row per task.  The per-pair counts also
+    decide sparseness, and a second aggregation over that small table gives
+    the totals.  Rows without a cinema are never sparse, as in the report.
     """
-    latest = latest_deliveries(raw).withColumn("_current", F.lit(True))
-    fd = file_date_of("file_name")
+    latest = current_files(raw, start, end).withColumn("_current", F.lit(True))
     rows = raw.join(sized_side(latest), ["file_name", "landed_at"], "left")
-    current = F.coalesce("_current", F.lit(False)) & fd.between(F.lit(_as_date(start)), F.lit(_as_date(end)))
+    current = F.coalesce("_current", F.lit(False))
     rows = rows.select(
         "cinema", "film", "seats", "admissions", "status",
         current.alias("_is_current"),
         F.when(current, parse_start("start_time")).alias("start_ts"),
-        fd.alias("file_date"),
+        "file_date",
     )
     in_day = F.col("_is_current") & F.coalesce(in_business_day("start_ts", "file_date", day_start_hour), F.lit(False))
     cleaned = in_day & F.coalesce(F.col("status").isin(*open_statuses), F.lit(False))
@@ -39,17 +41,18 @@ def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOU
         F.when(cleaned, F.when(F.col("film").isNull(), F.raise_error(F.lit("open in-window session without a film title")))
                .otherwise(normalize_title("film"))).cast("string").alias("film"),
     )
-    pair_counts = (rows.where("_cleaned AND cinema IS NOT NULL").groupBy(*PAIR).count()
-                   .where(F.col("count") <= sparse_max).select(*PAIR, F.lit(True).alias("_sparse")))
-    rows = rows.join(sized_side(pair_counts), PAIR, "left")
     non_empty = F.col("_cleaned") & ~is_empty_session()
-    totals = rows.agg(
+    per_pair = rows.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("landed"),
         F.count_if("_is_current").alias("current"),
         F.count_if("_in_day").alias("in_business_day"),
         F.count_if("_cleaned").alias("cleaned"),
         F.count_if(non_empty).alias("non_empty"),
-        F.count_if(non_empty & F.col("_sparse").isNull()).alias("retained"),
+    )
+    kept = F.col("cinema").isNull() | (F.col("cleaned") > sparse_max)
+    totals = per_pair.agg(
+        *[F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in STAGES[:-1]],
+        F.coalesce(F.sum(F.when(kept, F.col("non_empty"))), F.lit(0)).alias("retained"),
     )
     parts = []
     for i, stage in enumerate(STAGES):
