@@ -19,8 +19,24 @@ from seatwise.session import ensure_checkpoint_dir
 
 
 def read_screenings(spark: SparkSession, path: str) -> DataFrame:
-    """Landed screening rows (one Parquet dataset)."""
-    return spark.read.schema(schema.SCREENINGS).parquet(path)
+    """Landed screening rows (one Parquet dataset), spread over the cluster."""
+    return spread_small_scan(spark.read.schema(schema.SCREENINGS).parquet(path))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    Parquet is split by row group, so a small dataset written as one large
+    row group is read by a single task, and all per-row work before the first
+    shuffle (time parsing, title rewriting, partial sums) would run there.  Such
+    a scan is hash-spread over the default parallelism first.  A large
+    dataset has far more splits than slots and is left as it is, so this adds
+    no shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *[F.col(c) for c in df.columns])
 
 
 def typed_sessions(raw: DataFrame, keep_start_text: bool = False) -> DataFrame:
