@@ -188,6 +188,25 @@ def worst_film_per_cinema(metrics: DataFrame) -> DataFrame:
                      .otherwise(F.lit("under_seated")).alias("direction")))
 
 
+def film_rank_within_cinema(metrics: DataFrame) -> DataFrame:
+    """Each film's place in its cinema by efficiency index, most under-seated
+    first, with what to do: give it seats (index above 1), take seats away
+    (below 1) or leave it (exactly 1).  Films with no index are left out.
+
+    The window holds one cinema's films, a small bounded set per task.
+    """
+    rated = metrics.where(F.col("efficiency_index").isNotNull())
+    in_cinema = Window.partitionBy("cinema")
+    idx = F.col("efficiency_index")
+    return rated.select(
+        "cinema", "film", "efficiency_index", "seat_share", "admission_share",
+        F.rank().over(in_cinema.orderBy(idx.desc())).cast("long").alias("film_rank"),
+        F.count(F.lit(1)).over(in_cinema).cast("long").alias("films_in_cinema"),
+        F.when(idx > 1, F.lit("give_seats")).when(idx < 1, F.lit("take_seats")).otherwise(F.lit("balanced"))
+        .alias("direction"),
+    )
+
+
 def proportional_seat_targets(metrics: DataFrame) -> DataFrame:
     target = F.col("cinema_seats").cast("double") * F.col("admission_share")
     return (metrics.where(F.col("admission_share").isNotNull())

@@ -298,6 +298,11 @@ def worst_film_per_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.worst_film_per_cinema(report(spark, tables_dir).metrics)
 
 
+def film_rank_within_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films of each cinema ordered by efficiency index, with the seat action."""
+    return profiles.film_rank_within_cinema(report(spark, tables_dir).metrics)
+
+
 def proportional_seat_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.proportional_seat_targets(report(spark, tables_dir).metrics)
 

@@ -421,6 +421,13 @@ SELECT cinema, film, efficiency_index, seat_share, admission_share, efficiency_w
        CASE WHEN efficiency_index < 1 THEN 'over_seated' ELSE 'under_seated' END AS direction
 FROM (SELECT *, max(efficiency_weighted_error) OVER (PARTITION BY cinema) AS worst FROM metrics)
 WHERE efficiency_weighted_error = worst AND worst > 0"""
+FILM_RANK_WITHIN_CINEMA = CHAIN + """
+SELECT cinema, film, efficiency_index, seat_share, admission_share,
+       (rank() OVER (PARTITION BY cinema ORDER BY efficiency_index DESC))::BIGINT AS film_rank,
+       (count(*) OVER (PARTITION BY cinema))::BIGINT AS films_in_cinema,
+       CASE WHEN efficiency_index > 1 THEN 'give_seats' WHEN efficiency_index < 1 THEN 'take_seats'
+            ELSE 'balanced' END AS direction
+FROM metrics WHERE efficiency_index IS NOT NULL"""
 PROPORTIONAL_SEAT_TARGETS = CHAIN + """
 SELECT cinema, film, seats, cinema_seats::DOUBLE * admission_share AS target_seats,
        cinema_seats::DOUBLE * admission_share - seats AS seat_gap

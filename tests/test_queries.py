@@ -71,6 +71,7 @@ CASES = {
     "average_ticket_price": (jobs.average_ticket_price, S.AVERAGE_TICKET_PRICE),
     "top_revenue_pairs": (jobs.top_revenue_pairs, S.TOP_REVENUE_PAIRS),
     "worst_film_per_cinema": (jobs.worst_film_per_cinema, S.WORST_FILM_PER_CINEMA),
+    "film_rank_within_cinema": (jobs.film_rank_within_cinema, S.FILM_RANK_WITHIN_CINEMA),
     "proportional_seat_targets": (jobs.proportional_seat_targets, S.PROPORTIONAL_SEAT_TARGETS),
     "market_film_efficiency": (jobs.market_film_efficiency, S.MARKET_FILM_EFFICIENCY),
     "pair_session_histogram": (jobs.pair_session_histogram, S.PAIR_SESSION_HISTOGRAM),
