@@ -30,6 +30,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
+        self.buckets = buckets
         self.name = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(f"""CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT) USING parquet
                       CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'""")
@@ -46,7 +47,8 @@ class DigestIndex:
         """
         new = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
         unseen = new.join(self.table().select("digest").hint("merge"), "digest", "left_anti")
-        materialize(unseen, "digests").write.insertInto(self.name)
+        # Dealt out like the buckets, so that each task writes one file.
+        materialize(unseen, "digests").repartition(self.buckets, "digest").write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
 
@@ -63,9 +65,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     digests = materialize(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
     index.add(digests)
     sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-    groups = sizes.join(index.table().hint("merge"), "digest")
-    # The groups are dealt out anew, so that Spark can split a text with very many copies.
-    return (digests.join(groups.repartition("digest").hint("merge"), "digest")
+    # Written first, so that both sides of the join are dealt out anew and Spark can split a text with very many copies.
+    groups = materialize(sizes.join(index.table().hint("merge"), "digest"), "digest-groups")
+    return (digests.join(groups, "digest")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
