@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seatwise.llm import exact_dedup, jaccard_join, mixing, packing, top_k
+from seatwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, packing, quality, secrets, top_k, toxicity
 
 
 def byte_tokenizer(spark: SparkSession, folder: str | None = None) -> packing.Tokenizer:
@@ -47,3 +47,29 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of each document in training sequences of 2048 ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return packing.pack(docs, byte_tokenizer(spark))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity scores; a quarter of the documents, chosen by doc_id, is held out from learning."""
+    docs, labels = (spark.read.parquet(f"{tables_dir}/{table}.parquet") for table in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: counts and a digest of the pattern matches, and all spans."""
+    found = secrets.find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    counts = [F.size(F.filter("matches", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.described("matches"), 256).alias("base_sha256"), secrets.described("spans").alias("spans"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality scores, and whether it is good enough to keep."""
+    docs, labels = (spark.read.parquet(f"{tables_dir}/{table}.parquet") for table in ("documents", "labels"))
+    return quality.score_quality(docs, quality.train(docs, labels)).withColumn("accepted", F.col("score") >= 0.5)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line, up to two edits."""
+    return line_dedup.repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))

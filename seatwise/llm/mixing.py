@@ -160,3 +160,9 @@ def _last_round(docs: DataFrame) -> DataFrame:
             "pattern", (F.col("got") + F.coalesce("best.size", F.lit(0))).alias("got"), "rest", "until",
             F.when(F.col("best").isNull(), F.col("more")).otherwise(F.concat("more", F.array(F.struct("best.order", "best.doc_id")))).alias("more")), "last-round")
     return chosen.select("pattern", "until", "more")
+
+
+def take_mix(docs: DataFrame, sources, **settings) -> DataFrame:
+    """``docs`` with each row as often as ``mix_sources`` takes it."""
+    taken = mix_sources(docs, sources, **settings).where("taken > 0").select(F.col("doc_id").alias("_id"), F.expr("taken div size").alias("_times")).dropDuplicates(["_id"])
+    return docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
