@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from seatwise.llm.common import materialize
 
-BINS = 1 << 16
+BINS = 1 << 12
 
 
 def word_count(text):
@@ -135,7 +135,7 @@ def _last_round(docs: DataFrame) -> DataFrame:
     documents of one range are ever sorted. A few documents (``more``), each the
     closest in size to what is still missing, then fill the gap.
     """
-    docs = docs.where("rest > 0 and size > 0").withColumn("bin", F.shiftrightunsigned("order", 48)).withColumn(
+    docs = docs.where("rest > 0 and size > 0").withColumn("bin", F.shiftrightunsigned("order", 52)).withColumn(
         "bin", F.when(F.col("order") < 0, F.col("bin") - BINS // 2).otherwise(F.col("bin") + BINS // 2))
     ordered = Window.partitionBy("pattern").orderBy("bin")
     bins = (docs.groupBy("pattern", "rest", "bin").agg(F.sum("size").alias("words")).withColumn("upto", F.sum("words").over(ordered))
