@@ -12,7 +12,7 @@ from pyspark.sql import Column, functions as F
 # Start times are year-month-day hour:minute:second; single-digit fields are
 # accepted ("2025-6-3 9:05:00").
 START_TIME_FORMAT = "y-M-d H:m:s"
-STRICT_START_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_START_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 FILE_DATE_PATTERN = r"SessionRevenue_(\d{8})"
 

@@ -23,12 +23,12 @@ def filter_open(df: DataFrame, open_statuses=OPEN_STATUSES) -> DataFrame:
 
 
 def with_normalized_titles(df: DataFrame) -> DataFrame:
-    """Replace film by its normalized title; a null title fails the job."""
-    film = F.when(
-        F.col("film").isNull(),
-        F.raise_error(F.lit("open in-window session without a film title")),
-    ).otherwise(normalize_title("film"))
-    return df.withColumn("film", film.cast("string"))
+    """Replace film by its normalized title; a null title fails the job.
+
+    The check is a filter, so it holds even where nothing uses the title.
+    """
+    missing = F.raise_error(F.lit("open in-window session without a film title")).cast("boolean")
+    return df.where(F.when(F.col("film").isNull(), missing).otherwise(True)).withColumn("film", normalize_title("film"))
 
 
 def with_session_date(df: DataFrame) -> DataFrame:

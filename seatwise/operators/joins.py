@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from seatwise.session import ensure_checkpoint_dir
+
 # Lookup and key tables up to this many rows are shipped to every task;
 # larger ones are joined by shuffling both sides on the keys.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -12,10 +14,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 def sized_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The side is cached before counting so the count and the join read the
-    same rows once; a lost cache block is recomputed from lineage.
+    The side is checkpointed before counting, so the count and the join read
+    the same rows, and the next call sees files that have landed since.
     """
-    df = df.cache()
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

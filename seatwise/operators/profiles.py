@@ -10,7 +10,7 @@ from seatwise.operators.cleaning import occupancy_band
 from seatwise.operators.exclusions import listed_halls
 from seatwise.operators.joins import sized_side
 from seatwise.operators.pairs import money_sum
-from seatwise.operators.ranking import rank_and_score
+from seatwise.operators.ranking import materialize, rank_and_score
 
 
 def _measures():
@@ -171,7 +171,13 @@ def average_ticket_price(metrics: DataFrame) -> DataFrame:
 
 
 def top_revenue_pairs(metrics: DataFrame, top: int = 100) -> DataFrame:
-    """Pairs ranked by revenue, descending; ties at the boundary all stay."""
+    """Pairs ranked by revenue, descending; ties at the boundary all stay.
+
+    The ``top``-th revenue is found first, so only pairs at or above it are ranked.
+    """
+    metrics = materialize(metrics.select("cinema", "film", "revenue", "admissions", "seat_share"))
+    least = metrics.where("revenue is not null").select("revenue").orderBy(F.desc("revenue")).limit(top).agg(F.min("revenue")).first()[0]
+    metrics = metrics.where(F.col("revenue") >= F.lit(least))
     ranked = rank_and_score(metrics.withColumn("_neg", -F.col("revenue")), "_neg", (),
                             "revenue_rank", "_score")
     return (ranked.where(F.col("revenue_rank") <= top)

@@ -171,7 +171,7 @@ def hall_capacity_changes(clean: DataFrame) -> DataFrame:
         .where(F.col("capacities") >= 2))
 
 
-PRINTED_OCCUPANCY = r"^(\d+(\.\d+)?)%$"
+PRINTED_OCCUPANCY = r"^(\d+(\.\d+)?)%\z"
 
 
 def occupancy_text_mismatch(current: DataFrame, tolerance: float = 0.0005) -> DataFrame:

@@ -1,10 +1,8 @@
 """Loss per cinema, rank and 0-to-10 score.
 
 The rank is 1 + the number of cinemas (in the same scope) with a strictly
-smaller loss, so ties share the lowest rank and leave gaps.  A scope proven
-small (at most ``WINDOW_RANK_MAX_ROWS`` rows) is ranked with one ``rank()``
-window task.  Ordering a larger scope in one window would put it all into one
-task, so beyond that bound the rank is computed in parallel:
+smaller loss, so ties share the lowest rank and leave gaps.  Ordering a scope in
+one window would put it all into one task, so the rank is computed in parallel:
 
 1. distinct loss values are counted (heavy ties collapse map-side);
 2. approximate quantiles of those values cut each scope into buckets;
@@ -24,16 +22,17 @@ from seatwise.operators.joins import BROADCAST_MAX_ROWS
 from seatwise.session import ensure_checkpoint_dir
 
 RANK_BUCKETS = 256
-# Scopes proven to hold at most this many rows are ranked with one window
-# task each; sorting a million losses in one task is cheap.
-WINDOW_RANK_MAX_ROWS = 1_000_000
 
 
-def cinema_losses(metrics: DataFrame, scope=()) -> DataFrame:
-    """Sum the weighted errors of each cinema's films exactly at 8 places."""
+def cinema_losses(metrics: DataFrame, scope=(), *extra) -> DataFrame:
+    """Sum the weighted errors of each cinema's films exactly at 8 places.
+
+    ``extra`` names further aggregates to compute in the same pass.
+    """
     return metrics.groupBy(*scope, "cinema").agg(
         exact_sum_8("efficiency_weighted_error").alias("efficiency_loss"),
         exact_sum_8("benefit_weighted_error").alias("benefit_loss"),
+        *extra,
     )
 
 
@@ -47,40 +46,13 @@ def _score(value: str, lo, hi) -> Column:
     return rnd(F.abs(F.try_divide(F.col(value) - lo, hi - lo) * F.lit(10.0) - F.lit(10.0)), 3)
 
 
-def largest_scope(df: DataFrame, scope=()) -> int:
-    """Row count of the largest scope of ``df``."""
-    if not list(scope):
-        return df.count()
-    return df.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
-
-
 def rank_and_score(df: DataFrame, value: str, scope=(), rank_col: str = "rank",
-                   score_col: str = "score", buckets: int = RANK_BUCKETS,
-                   window_max_rows: int = WINDOW_RANK_MAX_ROWS) -> DataFrame:
+                   score_col: str = "score", buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``rank_col`` and ``score_col`` for ``value`` within each scope.
 
     score = R(|(v - lo) / (hi - lo) * 10 - 10|, 3): 10 for the smallest
     value, 0 for the largest, null when all values of the scope are equal.
-
-    When every scope is proven to hold at most ``window_max_rows`` rows, a
-    plain ``rank()`` window per scope is used (one sorted task per scope);
-    beyond that the bucketed rank spreads each scope over many tasks.
     """
-    if largest_scope(df, scope) <= window_max_rows:
-        return _window_rank_and_score(df, value, scope, rank_col, score_col)
-    return _bucketed_rank_and_score(df, value, scope, rank_col, score_col, buckets)
-
-
-def _window_rank_and_score(df: DataFrame, value: str, scope, rank_col: str, score_col: str) -> DataFrame:
-    whole = Window.partitionBy(*scope)
-    ordered = whole.orderBy(F.col(value).asc_nulls_last())
-    v = F.col(value)
-    return (df.withColumn(rank_col, F.when(v.isNotNull(), F.rank().over(ordered)).cast("long"))
-              .withColumn(score_col, _score(value, F.min(v).over(whole), F.max(v).over(whole))))
-
-
-def _bucketed_rank_and_score(df: DataFrame, value: str, scope, rank_col: str, score_col: str,
-                             buckets: int) -> DataFrame:
     key = list(scope)
     if not key:
         df = df.withColumn("_scope", F.lit(0))
@@ -120,9 +92,13 @@ def cinema_ranking(metrics: DataFrame, scope=()) -> DataFrame:
     The per-cinema loss table (one row per cinema) is materialized first so
     the ranking steps read it instead of recomputing the report.
     """
-    losses = materialize(cinema_losses(metrics, scope))
+    return rank_losses(materialize(cinema_losses(metrics, scope)), scope)
+
+
+def rank_losses(losses: DataFrame, scope=(), extra=()) -> DataFrame:
+    """Rank materialized per-cinema losses; ``extra`` columns are passed through."""
     ranked = rank_and_score(losses, "efficiency_loss", scope, "efficiency_rank", "score")
-    return ranked.select(*scope, "cinema", "efficiency_loss", "benefit_loss", "efficiency_rank", "score")
+    return ranked.select(*scope, "cinema", "efficiency_loss", "benefit_loss", "efficiency_rank", "score", *extra)
 
 
 def loss_bounds(ranking: DataFrame) -> DataFrame:

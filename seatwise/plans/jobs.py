@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise import schema
@@ -18,11 +17,13 @@ from seatwise.operators import approx, audit, exclusions as ex, profiles, qualit
 from seatwise.operators.cleaning import clean_sessions
 from seatwise.operators.pairs import pair_flags
 from seatwise.plans import scoped
-from seatwise.operators.ranking import cinema_ranking as rank_cinemas, loss_bounds as bounds_of
+from seatwise.functions.times import range_label
+from seatwise.operators.ranking import cinema_ranking as rank_cinemas, loss_bounds as bounds_of, materialize
 from seatwise.plans.output import read_table, report_folder, write_table
 from seatwise.plans.report import ReportInputs, metrics_from_rows, with_exclusions
 from seatwise.session import configure, output_root
 from seatwise.sources import landed
+from seatwise.sources.daily_csv import read_daily_csv
 from seatwise.sources.lookups import load_excluded_halls, load_film_releases
 
 START = dt.date(2025, 6, 2)
@@ -49,12 +50,15 @@ def report(spark: SparkSession, tables_dir: str, start=START, end=END, **kw) ->
 # Ingestion and cleaning -----------------------------------------------------
 
 def ingest_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current rows of the range, written as a table partitioned by file_date."""
+    """Current rows of the range, written as a table partitioned by file_date.
+
+    The table is named from its range, and a rerun replaces all of it.
+    """
     configure(spark)
     current = landed.current_sessions(screenings(spark, tables_dir), START, END)
-    path = f"{output_root(spark)}/sessions"
-    landed.write_sessions(current, path)
-    return landed.read_sessions(spark, path).where(F.col("file_date").between(F.lit(START), F.lit(END)))
+    path = f"{output_root(spark)}/sessions_{range_label(str(START), str(END))}"
+    landed.write_sessions(current, path, whole=True)
+    return landed.read_sessions(spark, path)
 
 
 def clean_screenings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,41 +116,61 @@ def exclude_private_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, raw: DataFrame, root: str, start=START, end=END,
                halls: DataFrame | None = None, releases: DataFrame | None = None,
-               fmt: str = "parquet") -> dict[str, str]:
-    """Run the report for a range and write its tables; returns their paths.
+               private_bookings: bool = False, fmt: str = "parquet", **settings) -> dict[str, str]:
+    """Run the report on landed rows and write its tables; returns their paths.
 
-    Writes film_metrics, cinema_ranking and retained_sessions, plus the
-    audit tables sparse_pairs, cold_pairs and stage_counts, into a folder
-    named from the range.  Rerunning replaces the folder's tables.  With
-    ``halls`` and ``releases`` the optional exclusions are applied too.
+    See :func:`write_report`; the table stage_counts is written too.
+    ``settings`` go to ``ReportInputs.from_raw`` (``sparse_max``,
+    ``day_start_hour``, ``open_statuses``, ``cold_limits``).
+    """
+    configure(spark)
+    report = ReportInputs.from_raw(raw, start, end, **settings)
+    return write_report(report, root, start, end, halls, releases, private_bookings, fmt,
+                        stage_counts=audit.stage_counts(raw, start, end))
+
+
+def write_report(report: ReportInputs, root: str, start, end, halls: DataFrame | None = None,
+                 releases: DataFrame | None = None, private_bookings: bool = False, fmt: str = "parquet",
+                 **more: DataFrame) -> dict[str, str]:
+    """Write the tables of one report; returns their paths by name.
+
+    Writes film_metrics, cinema_ranking, retained_sessions, sparse_pairs,
+    cold_pairs and the tables in ``more``, each in a folder named from the
+    table and the range.  Writing again replaces them.  Each exclusion works
+    alone: listed ``halls``, midnight premieres of ``releases``, and presumed
+    ``private_bookings``.  Only the sums per (cinema, film) are kept between
+    the tables; the retained sessions are read from their source again.
+    """
+    report.keep_sums()
+    if halls is None and releases is None and not private_bookings:
+        retained, metrics = report.retained, report.metrics
+    else:
+        retained = with_exclusions(report, halls, releases, private_bookings)
+        metrics = metrics_from_rows(retained)
+    metrics = materialize(metrics)
+    columns = [c for c in schema.RETAINED_COLUMNS if c in retained.columns]
+    columns += [c for c in retained.columns if c not in columns]
+    tables = {
+        "film_metrics": metrics.orderBy(F.desc("revenue"), "cinema", "film"),
+        "cinema_ranking": rank_cinemas(metrics).orderBy("efficiency_loss", "cinema"),
+        "retained_sessions": retained.select(columns).sortWithinPartitions("cinema", "film"),
+        "sparse_pairs": report.sparse,
+        "cold_pairs": report.cold,
+    } | more
+    folder, paths = report_folder(root, start, end), {}
+    for name, df in tables.items():
+        paths[name] = f"{folder}/{name}_{range_label(str(start), str(end))}"
+        write_table(df, paths[name], fmt)
+    return paths
+
+
+def run_csv_report(spark: SparkSession, csv_root: str, root: str, start=START, end=END, **options) -> dict[str, str]:
+    """The report from a folder of daily CSV files; options as in :func:`write_report`.
+
+    Without any file, all tables are written empty.
     """
     configure(spark)
-    r = ReportInputs.from_raw(raw, start, end)
-    r.clean = r.clean.persist(StorageLevel.MEMORY_AND_DISK)
-    folder = report_folder(root, start, end)
-    try:
-        if halls is None and releases is None:
-            retained = r.retained
-            metrics = r.metrics
-        else:
-            retained = with_exclusions(r, halls, releases)
-            metrics = metrics_from_rows(retained)
-        ranking = rank_cinemas(metrics)
-        tables = {
-            "film_metrics": metrics.orderBy(F.desc("revenue"), "cinema", "film"),
-            "cinema_ranking": ranking.orderBy("efficiency_loss", "cinema"),
-            "retained_sessions": retained.select(*schema.RETAINED_COLUMNS).sortWithinPartitions("cinema", "film"),
-            "sparse_pairs": r.sparse,
-            "cold_pairs": r.cold,
-            "stage_counts": audit.stage_counts(raw, start, end),
-        }
-        paths = {}
-        for name, df in tables.items():
-            paths[name] = f"{folder}/{name}"
-            write_table(df, paths[name], fmt)
-        return paths
-    finally:
-        r.clean.unpersist()
+    return write_report(ReportInputs.from_sessions(read_daily_csv(spark, csv_root), start, end), root, start, end, **options)
 
 
 def seat_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +182,8 @@ def seat_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seat_match_report_with_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with listed halls, midnight premieres and block bookings removed."""
     paths = run_report(spark, screenings(spark, tables_dir), f"{output_root(spark)}/reports_with_exclusions",
-                       halls=excluded_halls(spark, tables_dir), releases=film_releases(spark, tables_dir))
+                       halls=excluded_halls(spark, tables_dir), releases=film_releases(spark, tables_dir),
+                       private_bookings=True)
     return read_table(spark, paths["cinema_ranking"])
 
 
@@ -344,6 +369,17 @@ def daily_cinema_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoped.daily_ranking(report(spark, tables_dir).clean)
 
 
+def peak_hour_cinema_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking over sessions that start from 18:00 up to 22:00 alone."""
+    evening = F.hour("start_ts").between(18, 21)
+    return ReportInputs(report(spark, tables_dir).clean.where(evening)).ranking()
+
+
+def hall_seat_match_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking with each hall as a cinema of its own."""
+    return scoped.hall_ranking(report(spark, tables_dir).clean)
+
+
 def weekly_cinema_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoped.weekly_ranking(report(spark, tables_dir).clean)
 

@@ -12,11 +12,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, functions as F
 
 from seatwise.operators import exclusions as ex
-from seatwise.operators.cleaning import DAY_START_HOUR, clean_sessions, is_empty_session
+from seatwise.operators.cleaning import DAY_START_HOUR, OPEN_STATUSES, clean_sessions, is_empty_session
 from seatwise.operators.metrics import film_metrics
 from seatwise.operators.pairs import (PAIR, cold_pairs, kept_pairs, pair_flags, pair_profile, pair_sums,
                                       sparse_pairs)
-from seatwise.operators.ranking import cinema_ranking
+from seatwise.operators.ranking import cinema_ranking, materialize
 from seatwise.sources.landed import current_sessions, in_date_range
 
 SPARSE_MAX = 2
@@ -33,18 +33,20 @@ class ReportInputs:
     clean: DataFrame
     scope: tuple = ()
     sparse_max: int = SPARSE_MAX
+    cold_limits: dict = field(default_factory=dict)
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_raw(cls, raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR, **kw) -> "ReportInputs":
+    def from_raw(cls, raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR,
+                 open_statuses=OPEN_STATUSES, **kw) -> "ReportInputs":
         """From landed rows: latest deliveries of files dated in the range."""
-        return cls(clean_sessions(current_sessions(raw, start, end), day_start_hour), **kw)
+        return cls(clean_sessions(current_sessions(raw, start, end), day_start_hour, open_statuses), **kw)
 
     @classmethod
     def from_sessions(cls, sessions: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR,
-                      **kw) -> "ReportInputs":
+                      open_statuses=OPEN_STATUSES, **kw) -> "ReportInputs":
         """From typed current session rows (start_ts, file_date, ...)."""
-        return cls(clean_sessions(in_date_range(sessions, start, end), day_start_hour), **kw)
+        return cls(clean_sessions(in_date_range(sessions, start, end), day_start_hour, open_statuses), **kw)
 
     def _memo(self, key, build):
         if key not in self._cache:
@@ -55,6 +57,10 @@ class ReportInputs:
     def sums(self) -> DataFrame:
         return self._memo("sums", lambda: pair_sums(self.clean, self.scope))
 
+    def keep_sums(self) -> None:
+        """Materialize the sums per pair, for a report that uses them several times."""
+        self._cache["sums"] = materialize(self.sums)
+
     @property
     def profile(self) -> DataFrame:
         return self._memo("profile", lambda: pair_profile(self.sums, self.scope))
@@ -65,7 +71,7 @@ class ReportInputs:
 
     @property
     def cold(self) -> DataFrame:
-        return cold_pairs(self.profile, self.scope)
+        return cold_pairs(self.profile, self.scope, **self.cold_limits)
 
     @property
     def retained(self) -> DataFrame:
@@ -126,11 +132,14 @@ def scenario_metrics(report: ReportInputs, halls: DataFrame, releases: DataFrame
     return film_metrics(stacked, ("scenario",))
 
 
-def with_exclusions(report: ReportInputs, halls: DataFrame, releases: DataFrame) -> DataFrame:
-    """Retained rows minus listed halls, midnight premieres and private bookings."""
-    return (report.retained
-            .transform(lambda d: ex.exclude_halls(d, halls))
-            .transform(lambda d: ex.exclude_midnight_premieres(d, releases))
-            .transform(ex.with_occupancy_band)
-            .transform(lambda d: ex.exclude_private_bookings(d, report.cold))
-            .drop("occupancy_band"))
+def with_exclusions(report: ReportInputs, halls: DataFrame | None = None, releases: DataFrame | None = None,
+                    private_bookings: bool = True) -> DataFrame:
+    """Retained rows minus listed halls, midnight premieres and private bookings, as far as each is asked for."""
+    rows = report.retained
+    if halls is not None:
+        rows = ex.exclude_halls(rows, halls)
+    if releases is not None:
+        rows = ex.exclude_midnight_premieres(rows, releases)
+    if private_bookings:
+        rows = ex.exclude_private_bookings(ex.with_occupancy_band(rows), report.cold).drop("occupancy_band")
+    return rows

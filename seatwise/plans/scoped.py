@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from seatwise.operators.metrics import film_metrics
 from seatwise.operators.pairs import PAIR, kept_pairs, pair_sums
-from seatwise.operators.ranking import cinema_ranking
+from seatwise.operators.ranking import cinema_losses, cinema_ranking, materialize, rank_losses
 from seatwise.plans.report import SPARSE_MAX, ReportInputs, scenario_metrics
 
 
@@ -50,7 +50,8 @@ def rolling_ranking(clean: DataFrame, first_end: dt.date, last_end: dt.date, day
     then added to the windows that contain its day, and the windows are
     ranked independently.  All sums are additive, so this is exact.
     """
-    daily = pair_sums(clean, ("file_date",))
+    in_reach = F.col("file_date").between(F.lit(first_end - dt.timedelta(days=days - 1)), F.lit(last_end))
+    daily = pair_sums(clean.where(in_reach), ("file_date",))
     ends = F.sequence(F.greatest("file_date", F.lit(first_end)), F.least(F.date_add("file_date", days - 1),
                                                                          F.lit(last_end)))
     measures = [c for c in daily.columns if c not in ("file_date", *PAIR)]
@@ -83,8 +84,8 @@ def threshold_sweep(report: ReportInputs, thresholds=(0, 1, 2, 3, 4, 5)) -> Data
     """Ranking for each sparse-pair threshold, from one set of pair sums."""
     sums = report.sums.withColumn("threshold", F.explode(F.array(*[F.lit(t).cast("long") for t in thresholds])))
     metrics = film_metrics(kept_pairs(sums, "retained", ("threshold",), F.col("threshold")), ("threshold",))
-    kept = metrics.groupBy("threshold", "cinema").agg(F.count(F.lit(1)).alias("pairs_kept"))
-    return cinema_ranking(metrics, ("threshold",)).join(kept, ["threshold", "cinema"])
+    losses = materialize(cinema_losses(metrics, ("threshold",), F.count(F.lit(1)).alias("pairs_kept")))
+    return rank_losses(losses, ("threshold",), ("pairs_kept",))
 
 
 def exclusion_sensitivity(report: ReportInputs, halls: DataFrame, releases: DataFrame) -> DataFrame:
@@ -95,3 +96,15 @@ def exclusion_sensitivity(report: ReportInputs, halls: DataFrame, releases: Data
         F.max(F.when(F.col("scenario") == n, F.col("efficiency_rank"))).alias(f"rank_{n}") for n in names])
     shifts = [F.abs(F.col("rank_default") - F.col(f"rank_{n}")) for n in names[1:]]
     return ranks.withColumn("max_shift", F.greatest(*shifts).cast("long"))
+
+
+def hall_ranking(clean: DataFrame) -> DataFrame:
+    """Rank halls over all cinemas, each hall judged by its own films and totals."""
+    place = F.to_json(F.array("cinema", "hall"))
+    halls = clean.where("cinema is not null and hall is not null").withColumn("cinema", place)
+    counts = F.count(F.lit(1)).alias("films"), F.sum("session_count").cast("long").alias("sessions")
+    losses = materialize(cinema_losses(ReportInputs(halls).metrics, (), *counts))
+    ranked = rank_losses(losses, (), ("films", "sessions"))
+    names = F.from_json("cinema", "array<string>")
+    return ranked.select(names[0].alias("cinema"), names[1].alias("hall"), "films", "sessions",
+                         "efficiency_loss", "benefit_loss", "efficiency_rank", "score")

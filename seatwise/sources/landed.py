@@ -19,24 +19,8 @@ from seatwise.session import ensure_checkpoint_dir
 
 
 def read_screenings(spark: SparkSession, path: str) -> DataFrame:
-    """Landed screening rows (one Parquet dataset), spread over the cluster."""
-    return spread_small_scan(spark.read.schema(schema.SCREENINGS).parquet(path))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
-
-    Parquet is split by row group, so a small dataset written as one large
-    row group is read by a single task, and all per-row work before the first
-    shuffle (time parsing, title rewriting, partial sums) would run there.  Such
-    a scan is hash-spread over the default parallelism first.  A large
-    dataset has far more splits than slots and is left as it is, so this adds
-    no shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *[F.col(c) for c in df.columns])
+    """Landed screening rows (one Parquet dataset)."""
+    return spark.read.schema(schema.SCREENINGS).parquet(path)
 
 
 def typed_sessions(raw: DataFrame, keep_start_text: bool = False) -> DataFrame:
@@ -115,15 +99,17 @@ SESSION_TABLE = T.StructType([
 ])
 
 
-def write_sessions(df: DataFrame, path: str) -> None:
+def write_sessions(df: DataFrame, path: str, whole: bool = False) -> None:
     """Write the session table partitioned by file_date, then file_name.
 
-    Dynamic partition overwrite replaces exactly the (day, file) partitions
-    present in ``df``: rerunning after a stop rewrites them and never
-    appends a second copy, and a re-delivered file replaces only itself.
+    By default only the (day, file) partitions present in ``df`` are replaced:
+    rerunning after a stop rewrites them and never appends a second copy, and a
+    re-delivered file replaces only itself.  With ``whole``, ``df`` becomes the
+    whole table, so days and files that it lacks go.  Rows are dealt out by
+    partition first, so that each gets few files however many tasks there are.
     """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "file_date", "file_name").write.mode("overwrite")
+       .option("partitionOverwriteMode", "static" if whole else "dynamic")
        .partitionBy("file_date", "file_name")
        .parquet(path))
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from seatwise import schema
 from seatwise.operators import quality
 from seatwise.operators.cleaning import clean_sessions
+from seatwise.operators.joins import sized_side
 from seatwise.operators.metrics import film_metrics
 from seatwise.operators.pairs import PAIR, kept_pairs, pair_sums
 from seatwise.operators.profiles import cinema_daily_box_office
@@ -41,9 +42,8 @@ LATE_HOURS = 24.0
 
 
 def delivery_key() -> F.Column:
-    """Partition value naming one delivery: file hash and landing time."""
-    return F.concat(F.substring(F.sha2("file_name", 256), 1, 16), F.lit("-"),
-                    F.date_format("landed_at", "yyyyMMddHHmmss"))
+    """Partition value naming one delivery: file hash and landing time to the microsecond."""
+    return F.concat(F.sha2("file_name", 256), F.lit("-"), F.date_format("landed_at", "yyyyMMddHHmmssSSSSSS"))
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -106,13 +106,13 @@ class DeliveryTables:
 
     def current(self, name: str) -> DataFrame:
         """Rows of ``name`` that belong to the latest delivery of their file."""
-        return (self.read(name).join(F.broadcast(self.latest()), ["file_name", "landed_at"], "left_semi")
+        return (self.read(name).join(sized_side(self.latest()), ["file_name", "landed_at"], "left_semi")
                 .drop("delivery"))
 
     def current_partials(self, name: str, keys) -> DataFrame:
         """Sum per-delivery partial aggregates over the current deliveries."""
         latest = self.latest().withColumn("delivery", delivery_key()).select("delivery")
-        parts = self.read(name).join(F.broadcast(latest), "delivery", "left_semi").drop("delivery")
+        parts = self.read(name).join(sized_side(latest), "delivery", "left_semi").drop("delivery")
         measures = [c for c in parts.columns if c not in keys]
         sums = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
         return sums.select(*keys, *[F.col(c).cast(parts.schema[c].dataType).alias(c) for c in measures])
@@ -141,7 +141,7 @@ class DeliveryTables:
         try:
             index = self._index(landed)
             self._write(index.drop("alert"), "deliveries")
-            if "clean" in self.outputs or "box_office" in self.outputs or "pair_sums" in self.outputs:
+            if {"clean", "box_office", "pair_sums", "ranking"} & set(self.outputs):
                 clean = clean_sessions(rows)
                 if "clean" in self.outputs:
                     self._write(clean, "clean")
@@ -157,7 +157,9 @@ class DeliveryTables:
                             .select("file_name", "landed_at", "file_date", "hours_late", "rows", "redelivery",
                                     "delivery"), "alerts")
             if "ranking" in self.outputs:
-                self.ranking_now().write.mode("overwrite").parquet(self.path("ranking"))
+                snapshot = self.ranking_now().withColumn("snapshot", F.lit(batch_id or 0))
+                (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("snapshot").parquet(self.path("ranking")))
         finally:
             landed.unpersist()
 
@@ -172,7 +174,7 @@ class DeliveryTables:
                  .groupBy("delivery", "file_name", "landed_at")
                  .agg(F.count(F.lit(1)).alias("rows"))
                  .withColumn("file_date", file_date_of("file_name")))
-        seen = (self.read("deliveries").join(F.broadcast(batch.select("file_name").distinct()), "file_name",
+        seen = (self.read("deliveries").join(sized_side(batch.select("file_name").distinct()), "file_name",
                                              "left_semi")
                 .select("file_name", F.col("landed_at").alias("_seen_at")))
         earliest_seen = seen.groupBy("file_name").agg(F.min("_seen_at").alias("_seen_at"))
@@ -220,4 +222,7 @@ class DeliveryTables:
         return self.read("alerts").drop("delivery")
 
     def ranking_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("ranking"))
+        """The ranking after the last batch; earlier snapshots stay readable meanwhile."""
+        snapshots = self.spark.read.parquet(self.path("ranking"))
+        last = snapshots.agg(F.max("snapshot")).first()[0]
+        return snapshots.where(F.col("snapshot") == F.lit(last)).drop("snapshot")

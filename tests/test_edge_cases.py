@@ -127,17 +127,17 @@ def test_all_equal_losses_rank_one_with_null_score(spark):
 
 
 @pytest.mark.parametrize("scope", [(), ("day",)])
-def test_window_and_bucketed_ranks_agree(spark, scope):
+def test_rank_does_not_depend_on_the_buckets(spark, scope):
     import random
     rng = random.Random(7)
     rows = [(f"d{i % 3}", f"c{i}", None if i % 17 == 0 else float(rng.choice([0.0, 0.25, 0.5, rng.random()])))
             for i in range(400)]
     df = spark.createDataFrame(rows, "day string, cinema string, loss double")
-    def ranks(max_rows, buckets=8):
-        out = rank_and_score(df, "loss", scope, buckets=buckets, window_max_rows=max_rows)
+    def ranks(buckets):
+        out = rank_and_score(df, "loss", scope, buckets=buckets)
         return sorted((r.day, r.cinema, r["rank"], r.score) for r in out.select("day", "cinema", "rank", "score")
                       .collect()) if scope else sorted((r.cinema, r["rank"], r.score) for r in out.collect())
-    assert ranks(10**6) == ranks(0) == ranks(0, buckets=2)
+    assert ranks(256) == ranks(8) == ranks(2)
 
 
 def test_no_file_in_range_gives_empty_typed_tables(spark):
