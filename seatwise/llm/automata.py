@@ -103,12 +103,14 @@ class Automaton:
 
     def likelihood(self, texts: list[str]) -> np.ndarray:
         """Mean log probability per symbol, the end included, of each text."""
+        if not texts:
+            return np.zeros(0)
         out, order = np.zeros(len(texts)), np.argsort([len(t) for t in texts], kind="stable")
         for part in np.array_split(order, max(1, len(texts) // 1024)):
             rows = [codes(texts[i]) for i in part]
             sizes, state, total = np.array([len(r) for r in rows]), np.zeros(len(part), np.int32), np.zeros(len(part))
-            flat, first = np.concatenate(rows) if rows else sizes, np.cumsum(sizes) - sizes
-            for t in range(sizes.max(initial=0)):
+            flat, first = np.concatenate(rows), np.cumsum(sizes) - sizes
+            for t in range(sizes.max()):
                 live = np.searchsorted(sizes, t, "right")
                 symbol = flat[first[live:] + t]
                 total[live:] += self.chance[state[live:], symbol]

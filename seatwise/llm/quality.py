@@ -100,7 +100,7 @@ class QualityModel:
 
     def __init__(self, content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = 5, sure: float = 3.0):
         self.views: tuple[View, View] | None = None
-        known = np.flatnonzero(labels >= 0)
+        known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
         test, train, pool = known[::4], np.setdiff1d(known, known[::4]), np.flatnonzero(labels < 0)
         if len(set(labels[train].tolist())) < 2 or len(set(labels[test].tolist())) < 2:
             return
