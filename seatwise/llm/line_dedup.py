@@ -19,7 +19,9 @@ from seatwise.llm.components import connected_components
 HOT_KEY = 1 << 15
 COUNTER_BITS = 20
 _LENGTH = np.uint64(0xC2B2AE3D27D4EB4F)
+# Line feeds are in a class of their own, which doesn't count.
 _CLASS = (np.arange(256) * 7 % 16).astype(np.int64)
+_CLASS[10] = 16
 
 
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
@@ -81,20 +83,18 @@ def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
     return np.concatenate(keys), np.concatenate(lines), np.concatenate(index)
 
 
-def _sketches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """How often each of 16 classes of bytes occurs, modulo 16, in four bits each."""
-    out = np.zeros(len(starts), np.uint64)
-    for c in range(16):
-        count = np.concatenate([[0], np.cumsum(_CLASS[data] == c)])
-        out |= ((count[ends] - count[starts]) % 16).astype(np.uint64) << np.uint64(4 * c)
-    return out
+def _sketches(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each line how often 16 classes of bytes occur, modulo 16, in four bits each."""
+    line = np.repeat(np.arange(len(starts)) * 17, np.diff(np.append(starts, len(data))))
+    counts = np.bincount(line + _CLASS[data], minlength=17 * len(starts)).reshape(-1, 17)[:, :16]
+    return ((counts % 16).astype(np.uint64) << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
 
 
-def _apart(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _apart(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
     """A lower bound of the sum of differing byte counts."""
     total = np.zeros(len(others), np.int64)
     for c in range(16):
-        d = ((others >> np.uint64(4 * c)) - (sketch >> np.uint64(4 * c))) & np.uint64(15)
+        d = ((others >> np.uint64(4 * c)) - (sketches >> np.uint64(4 * c))) & np.uint64(15)
         total += np.minimum(d, np.uint64(16) - d).astype(np.int64)
     return total
 
@@ -129,7 +129,7 @@ def read_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
                 order = np.argsort(which, kind="stable")
                 keys, which, index = keys[order], which[order], index[order]
                 bounds = np.searchsorted(of_doc[which], np.arange(hi - lo + 1))
-                sketch = _sketches(data, starts[new], ends[new])
+                sketch = _sketches(data, starts)[new]
                 wrap = lambda values, ends, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
                 signed = lambda values: values.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -148,17 +148,20 @@ def _meetings(edits: int):
         if not parts:
             return
         key, part, line, sketch, index = (np.concatenate(c) for c in zip(*parts))
-        order = np.lexsort((part, key))
+        order = np.lexsort((index, line, part, key))
         key, part, line, sketch, index = key[order], part[order], line[order], sketch[order].view(np.uint64), index[order]
-        change = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
-        bounds = np.concatenate([[0], change, [len(key)]])
-        pairs = [np.zeros((0, 2), np.int64)]
-        for lo in np.flatnonzero(np.diff(bounds) > 1):
-            mine = np.arange(bounds[lo], bounds[lo + 1])
-            for i in mine[index[mine]]:
-                near = line[mine[(_apart(sketch[i], sketch[mine]) <= 2 * edits) & (line[mine] != line[i])]]
-                if len(near):
-                    pairs.append(np.stack([np.minimum(near, line[i]), np.maximum(near, line[i])], 1))
+        differs = (key[1:] != key[:-1]) | (part[1:] != part[:-1])
+        new = np.concatenate([[True], differs | (line[1:] != line[:-1]) | (index[1:] != index[:-1])])
+        group = np.cumsum(np.concatenate([[True], differs]))[new]
+        line, sketch, index = line[new], sketch[new], index[new]
+        pairs, near, step = [np.zeros((0, 2), np.int64)], np.arange(len(line)), 0
+        while len(near):  # each row with the next one of its group, then with the one after that, ...
+            step += 1
+            near = near[near + step < len(line)]
+            near = near[group[near] == group[near + step]]
+            i = near[(index[near] | index[near + step]) & (line[near] != line[near + step])]
+            i = i[_apart(sketch[i], sketch[i + step]) <= 2 * edits]
+            pairs.append(np.stack([np.minimum(line[i], line[i + step]), np.maximum(line[i], line[i + step])], 1))
         pairs = np.unique(np.concatenate(pairs), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
     return meet

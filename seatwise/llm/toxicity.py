@@ -9,6 +9,9 @@ document's score is that of its worst window.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -47,12 +50,12 @@ class Texts:
         cut[ends - 4] = True
         self.parts[5] = (parts[5], inside & ~cut[:n])
         self.words = (word_hashes(data, self.starts, ends) >> np.uint64(64 - SLOTS)).astype(np.int64)
-        self.begins = parts[4][self.starts] if n else self.starts
+        self.begins = parts[4][self.starts].astype(np.int64) if n else self.starts
         self.long = ends - self.starts >= 4
 
     @staticmethod
     def _slot(values: np.ndarray) -> np.ndarray:
-        return ((values * _FACTOR) >> np.uint64(64 - SLOTS)).astype(np.int64)
+        return ((values * _FACTOR) >> np.uint64(64 - SLOTS)).astype(np.uint16)
 
     def inputs(self, tables: np.ndarray) -> np.ndarray:
         """Each word's vector: its entry in each table, the highest one for its parts."""
@@ -74,7 +77,7 @@ class Texts:
             at = np.flatnonzero(good)
             found.append((of_word[np.searchsorted(self.starts, at, "right") - 1], slots[at]))
         found.append((of_word[self.long], self.begins[self.long]))
-        return [np.unique(text << SLOTS | slot) for text, slot in found]
+        return [np.unique(text << SLOTS | slot.astype(np.int64)) for text, slot in found]
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """The words of each window (the last row of ``inputs`` fills short ones), and each text's first window."""
@@ -86,7 +89,7 @@ class Texts:
         return np.where(at < self.first[text + 1][:, None], at, len(self.starts)), first[:-1]
 
 
-def _tables(texts: list[Texts], labels: np.ndarray, shrink: float = 10.0) -> np.ndarray:
+def _tables(texts: Iterable[Texts], labels: np.ndarray, shrink: float = 10.0) -> np.ndarray:
     """Log odds of each slot in toxic against other documents, drawn towards 0 where it is rare."""
     counts, at = np.zeros((2, len(_NAMES), 1 << SLOTS)), 0
     for part in texts:
@@ -108,14 +111,15 @@ class ToxicityModel:
             return
         # The network learns from texts whose labels its inputs haven't seen.
         half = np.arange(len(labels)) % 2 == 0
-        read = lambda chosen: [Texts(data, offsets) for _, _, data, offsets in text_slices(texts.filter(pa.array(chosen)), SLICE)]
-        seen, unseen = read(half), read(~half)
+        halves = [texts.filter(pa.array(half)), texts.filter(pa.array(~half))]
+        read = lambda *parts: chain.from_iterable((Texts(data, offsets) for _, _, data, offsets in text_slices(p, SLICE)) for p in parts)
+        seen, unseen = halves[:1], halves[1:]
         if len(set(labels[half].tolist())) < 2 or len(set(labels[~half].tolist())) < 2:
-            seen, unseen, half = seen + unseen, seen + unseen, None
+            seen, unseen, half = halves, halves, None
         order = np.concatenate([labels[::2], labels[1::2]])
-        tables = _tables(seen, order if half is None else labels[half])
+        tables = _tables(read(*seen), order if half is None else labels[half])
         words, windows, firsts, base, count = [], [], [], 0, 0
-        for part in unseen:
+        for part in read(*unseen):
             inputs, (rows, first) = part.inputs(tables), part.windows()
             words.append(inputs)
             windows.append(rows + base)
@@ -139,7 +143,7 @@ class ToxicityModel:
                 for batch in np.array_split(random.permutation(len(chosen)), max(1, len(chosen) // 128)):
                     adam.step(self.network.gradients(words, windows[chosen[batch]], target[batch]))
             score = self._scores(words, windows)
-        self.tables = _tables(seen if half is None else seen + unseen, order)
+        self.tables = _tables(read(*halves), order)
 
     def _scores(self, words: np.ndarray, windows: np.ndarray) -> np.ndarray:
         gates = self.network.project(words)
@@ -155,7 +159,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(worst.astype(np.float64), -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityModel:
     """Learn from at most ``most`` toxic and as many other labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null are left out.
