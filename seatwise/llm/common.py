@@ -176,3 +176,30 @@ def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
 def _few(values: np.ndarray, bits: int, table: np.ndarray) -> np.uint32:
     np.add.at(table, (values >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
     return np.uint32(0)
+
+
+def id_bitmap(ids: DataFrame, bits: int = 22):
+    """A bitmap of fixed size, sent to all tasks, that tells which rows surely lack the (long) ids."""
+    read = lambda batch: iter([_spread(batch.column(0))])
+    return ids.sparkSession.sparkContext.broadcast(np.packbits(bucket_counts(ids, read, bits) > 0))
+
+
+def _spread(ids: pa.Array) -> np.ndarray:
+    return mix(pc.fill_null(ids.cast(pa.int64()), 0).to_numpy(zero_copy_only=False).view(np.uint64) + np.uint64(_BASE))
+
+
+def rows_by_id(docs: DataFrame, bitmap, marked: bool) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` the bitmap marks, or those that it doesn't.
+
+    All rows with one of its ids are marked, and few others as long as the ids
+    are fewer than its bits. So only marked rows need a join on the id.
+    """
+    place = docs.columns.index("doc_id")
+
+    def choose(batches):
+        bits = np.unpackbits(bitmap.value).astype(bool)
+        shift = np.uint64(64 - int(len(bits)).bit_length() + 1)
+        for batch in batches:
+            yield batch.filter(pa.array(bits[(_spread(batch.column(place)) >> shift).astype(np.int64)] == marked))
+
+    return docs.mapInArrow(choose, docs.schema)

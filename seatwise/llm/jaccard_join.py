@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from seatwise.llm.common import materialize, mix, shingles, text_slices
+from seatwise.llm.common import id_bitmap, materialize, mix, rows_by_id, shingles, text_slices
 from seatwise.llm.components import connected_components
 
 GROWTH = 1.5
@@ -275,7 +275,8 @@ def _with_shingles(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("region"), part.column("set_key"), part.column("n_shingles"), packed],
                                                  ["region", "set_key", "n_shingles", "shingles"])
 
-    joined = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    joined = rows_by_id(texts, id_bitmap(chosen.select("doc_id")), True).join(chosen, "doc_id")
     return joined.mapInArrow(read, "region long, set_key long, n_shingles long, shingles binary")
 
 
@@ -340,6 +341,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     regions = materialize(connected_components(candidates).select(F.col("node").alias("set_key"), F.col("component").alias("region")), "regions")
     chosen = (sets.where("n_shingles > 0").select("set_key", "doc_id", "n_shingles").join(regions, "set_key")
               .groupBy("set_key", "region", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+    chosen = materialize(chosen, "region-sets")
     members = materialize(_with_shingles(docs, chosen, width).dropDuplicates(["set_key"]), "members")
     classes = connected_components(_region_links(members, percent)).withColumnRenamed("node", "set_key")
     lowest = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("low"))
@@ -352,5 +354,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest ``doc_id``, of each linked group."""
-    kept = jaccard_components(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    dropped = materialize(jaccard_components(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    bitmap = id_bitmap(dropped)
+    maybe = rows_by_id(docs, bitmap, True).join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return rows_by_id(docs, bitmap, False).union(maybe)
