@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import exclusions as ex
 from seatwise.operators.ranking import rank_and_score
+from seatwise.plans import jobs
 from seatwise.plans.report import ReportInputs
 from seatwise.sources import landed
 from tests.builders import row, screenings
@@ -150,3 +151,18 @@ def test_null_film_on_open_row_fails(spark):
     with pytest.raises(Exception):
         report(spark, [row(film=None)]).clean.collect()
     assert report(spark, [row(film=None, status="关闭")]).clean.count() == 0
+
+
+def test_landed_files_are_seen_by_the_next_query(spark, tmp_path):
+    path = str(tmp_path / "screenings.parquet")
+    screenings(spark, [row()] * 3).write.parquet(path)
+    assert jobs.clean_screenings(spark, str(tmp_path)).count() == 3
+    screenings(spark, [row(day="20250603", start="2025-06-03 12:00:00")] * 5).write.mode("append").parquet(path)
+    assert jobs.clean_screenings(spark, str(tmp_path)).count() == 8
+
+
+def test_a_full_ingest_keeps_nothing_of_an_earlier_one(spark, tmp_path):
+    both = [row(), row(day="20250603", start="2025-06-03 12:00:00")]
+    for name, rows in (("two", both), ("one", both[:1])):
+        screenings(spark, rows).write.parquet(str(tmp_path / name / "screenings.parquet"))
+        assert jobs.ingest_daily_files(spark, str(tmp_path / name)).count() == len(rows)

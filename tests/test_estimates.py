@@ -61,9 +61,13 @@ def test_occupancy_forecast_beats_the_average(spark, folder):
     assert scored.count() > 0 and mae < mae_mean
 
 
-def test_block_booking_detection_scores_every_candidate(spark, folder):
-    scored = learning.block_booking_detection(spark, folder)
-    rows = scored.select("block_probability", "is_block", "rule_block").collect()
-    assert rows
-    assert all(0.0 <= r.block_probability <= 1.0 for r in rows)
-    assert all(r.is_block == (r.block_probability >= 0.5) for r in rows)
+def test_planted_block_bookings_are_told_from_full_houses(spark):
+    # Made-up sessions: film M is minor; its block bookings cost twice the usual price.
+    rows = [("A", "H", f"F{i % 20}", "none", i, 100, 60, 60 * (30.0 + i % 7)) for i in range(2000)]
+    rows += [("A", "H", "M", "none", 5000 + i, 100, 100, 100 * 33.0) for i in range(10)]
+    rows += [("A", "H", "M", "none", 6000 + i, 100, 100, 100 * 66.0) for i in range(8)]
+    rows += [("A", "H", "F1", "none", 7000, 100, 100, 100 * 66.0), ("A", "H", "M", "none", 7001, 100, 90, 90 * 33.0)]
+    df = spark.createDataFrame(rows, "cinema string, hall string, film string, format string, code long, seats long, admissions long, revenue double")
+    df = df.withColumn("session_code", F.col("code").cast("string")).withColumn("start_ts", F.lit(None).cast("timestamp_ntz"))
+    found = {int(r.session_code): r.is_block for r in learning.block_bookings(df).collect()}
+    assert found == {5000 + i: False for i in range(10)} | {6000 + i: True for i in range(8)}
