@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from seatwise.llm.common import id_bitmap, materialize, mix, rows_by_id, shingles, text_slices
+from seatwise.llm.common import bucket_counts, id_bitmap, materialize, mix, rows_by_id, shingles, text_slices
 from seatwise.llm.components import connected_components
 
 GROWTH = 1.5
@@ -33,6 +33,7 @@ CHUNK_SHINGLES = 1 << 20
 SHARED_PIVOTS = 16
 PIVOT_SAMPLE = 256
 BRUTE_FORCE = 24
+COMMON_BITS = 22
 
 _ODD = np.uint64(0x9FB21C651E98DF25)
 _SALT = np.uint64(0xD6E8FEB86659FD93)
@@ -55,106 +56,136 @@ def _edges(classes: int) -> np.ndarray:
     return np.array([(i << 64) // classes for i in range(1, classes)], np.uint64)
 
 
-def signatures(values: np.ndarray, percent: int) -> np.ndarray:
+def signatures(values: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of which two sets share one if 100 * intersection >= percent * union.
 
-    ``values`` are a set's sorted shingles. Most keys stand for all shingles of
-    one class. Where very many classes are empty, single shingles take their
-    place: the first ones, one more than may differ.
+    ``values`` are a set's sorted shingles, and ``common`` tells by their
+    leading bits which of them occur unusually often. Most keys stand for all
+    other shingles of one class, so a passage that many texts share makes no
+    key. Where very many classes are empty, single shingles take their place:
+    the first ones, one more than may differ, common ones last.
     """
     if not len(values):
         return values
+    often = common[(values >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]
+    rare = values[~often]
     size, out = len(values), []
-    total = np.zeros(size + 1, np.uint64)
-    np.cumsum(mix(values ^ _SALT), out=total[1:])
+    total = np.zeros(len(rare) + 1, np.uint64)
+    np.cumsum(mix(rare ^ _SALT), out=total[1:])
     reach = size * 100 // percent
     while True:
         number, most, differ, spare = _classes(size, percent)
         if differ:
             classes = differ + 1 + spare
             at = np.empty(classes + 1, np.int64)
-            at[0], at[-1] = 0, len(values)
-            at[1:-1] = np.searchsorted(values, _edges(classes))
+            at[0], at[-1] = 0, len(rare)
+            at[1:-1] = np.searchsorted(rare, _edges(classes))
             full = at[1:] > at[:-1]
             keys = (total[at[1:]] - total[at[:-1]])[full] + np.flatnonzero(full).astype(np.uint64) * _ODD
             out.append(mix(keys ^ np.uint64(number)))
             if classes - full.sum() > spare:
-                out.append(mix(values[:differ + 1] ^ np.uint64(number + (1 << 32))))
+                singles = np.concatenate([rare[:differ + 1], values[often][:max(0, differ + 1 - len(rare))]])
+                out.append(mix(singles ^ np.uint64(number + (1 << 32))))
         if reach <= most:
             return np.concatenate(out) if out else np.zeros(0, np.uint64)
         size = most + 1
 
 
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Which leading bits belong to shingles that occur in unusually many texts.
+
+    The table has a fixed size. Shingles count as common when their bucket
+    stands out of the spread that chance gives the others.
+    """
+    def read(batch):
+        for _, _, data, offsets in text_slices(batch.column(0)):
+            yield np.concatenate(shingles(data, offsets, width))
+
+    counts = bucket_counts(texts.select("text"), read, COMMON_BITS)
+    usual = float(np.median(counts))
+    return counts > usual + 6 * np.sqrt(usual) + 8
+
+
 def _set_key(values: np.ndarray) -> int:
     return int(mix(mix(values + _ODD).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(values)))[0].view(np.int64)) if len(values) else 0
 
 
-def _read_sets(width: int, percent: int):
-    """Each document's set key and size; the keys' signatures at their first sight in a task's block."""
+def _read_sets(width: int):
+    """Each document's set key and size."""
     def read(batches):
-        seen: set[int] = set()
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(1)):
-                keys, sizes, marks = [], [], []
-                for values in shingles(data, offsets, width):
-                    key = _set_key(values)
-                    keys.append(key)
-                    sizes.append(len(values))
-                    marks.append(None if key in seen else signatures(values, percent).view(np.int64))
-                    seen.add(key)
-                if len(seen) > BLOCK:
-                    seen.clear()
+                sets = shingles(data, offsets, width)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(marks, pa.list_(pa.int64()))],
-                    ["doc_id", "set_key", "n_shingles", "marks"])
+                    [batch.column(0).slice(lo, hi - lo), pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
+                    ["doc_id", "set_key", "n_shingles"])
     return read
 
 
-def _stars(mark: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+def _stars(mark: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, ...]:
     """Link the sets of each mark to their smallest; keep one row for each mark."""
     order = np.lexsort((a, mark))
-    mark, a, b = mark[order], a[order], b[order]
+    mark, a = mark[order], a[order]
     first = np.ones(len(mark), bool)
     first[1:] = mark[1:] != mark[:-1]
     low = a[np.flatnonzero(first)][np.cumsum(first) - 1]
     return mark, a, low, first
 
 
-def _marks_by_block(batches):
-    """Rows (mark, a, a) for a block's smallest set with a mark, and links (any key, a, b)."""
-    def stars(parts):
-        mark = np.concatenate([p[0] for p in parts])
-        mark, a, low, first = _stars(mark, np.concatenate([p[1] for p in parts]), mark)
+def _marks_by_piece(width: int, percent: int, common, pieces: int):
+    """Signatures with their smallest set, and links among sets that share one, packed by piece.
+
+    Works on blocks of texts: a signature leaves its block once, however many
+    sets share it. Six of its bytes are enough beside the piece's number.
+    """
+    def pack(marks: list[np.ndarray], keys: list[int]):
+        mark, a, low, first = _stars(np.concatenate(marks), np.repeat(np.array(keys, np.int64), [len(m) for m in marks]))
         links = np.unique(np.stack([a, low], 1)[a != low], axis=0)
-        rows = [np.concatenate([mark[first], mix(links[:, 0].view(np.uint64)).view(np.int64)]),
-                np.concatenate([a[first], links[:, 0]]), np.concatenate([a[first], links[:, 1]])]
-        for i in range(0, len(rows[0]), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(r[i:i + (1 << 16)]) for r in rows], ["mark", "a", "b"])
-
-    parts, held = [], 0
-    for batch in batches:
-        column = batch.column(1)
-        counts = np.diff(column.offsets.to_numpy())
-        parts.append((column.flatten().to_numpy(), np.repeat(batch.column(0).to_numpy(), counts)))
-        held += len(parts[-1][0])
-        if held > 4 * BLOCK:
-            yield from stars(parts)
-            parts, held = [], 0
-    if held:
-        yield from stars(parts)
-
-
-def _links_by_mark(batches):
-    """The links among rows that share a mark, and those found before."""
-    parts = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
-    if not parts:
-        return
-    mark, a, b = (np.concatenate(c) for c in zip(*parts))
-    del parts
-    known = a != b
-    _, x, low, _ = _stars(mark[~known], a[~known], a[~known])
-    links = np.unique(np.concatenate([np.stack([a[known], b[known]], 1), np.stack([x, low], 1)[x != low]]), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+        mark, a = mark[first], a[first]
+        of_mark = (mix(mark) % np.uint64(pieces)).astype(np.int64)
+        of_link = (mix(links[:, 0].view(np.uint64)) % np.uint64(pieces)).astype(np.int64)
+        order = np.argsort(of_mark, kind="stable")
+        short, a = mark[order].view(np.uint8).reshape(-1, 8)[:, :6], a[order]
+        links = links[np.argsort(of_link, kind="stable")]
+        at, link_at = (np.concatenate([[0], np.cumsum(np.bincount(of, minlength=pieces))]) for of in (of_mark, of_link))
+        for i in np.flatnonzero((at[1:] > at[:-1]) | (link_at[1:] > link_at[:-1])):
+            marked, linked = slice(at[i], at[i + 1]), slice(link_at[i], link_at[i + 1])
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int64()), "marks": [short[marked].tobytes()],
+                                              "sets": [a[marked].tobytes()], "links": [links[linked].tobytes()]})
+
+    def read(batches):
+        seen, marks, keys, held = set(), [], [], 0
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                for values in shingles(data, offsets, width):
+                    key = _set_key(values)
+                    if not len(values) or key in seen:
+                        continue
+                    seen.add(key)
+                    marks.append(signatures(values, percent, common.value))
+                    keys.append(key)
+                    held += len(marks[-1])
+                if held > 4 * BLOCK:
+                    yield from pack(marks, keys)
+                    marks, keys, held = [], [], 0
+                if len(seen) > BLOCK:
+                    seen.clear()
+        if held:
+            yield from pack(marks, keys)
+    return read
+
+
+def _links_of_piece(table: pa.Table) -> pa.Table:
+    """The links among sets that share a signature, and those found before."""
+    def joined(name: str, kind) -> np.ndarray:
+        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+    short = joined("marks", np.uint8).reshape(-1, 6)
+    mark = np.zeros((len(short), 8), np.uint8)
+    mark[:, :6] = short
+    _, a, low, _ = _stars(mark.view(np.uint64).ravel(), joined("sets", np.int64))
+    links = np.unique(np.concatenate([joined("links", np.int64).reshape(-1, 2), np.stack([a, low], 1)[a != low]]), axis=0)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 class Region:
@@ -268,12 +299,22 @@ def _pivots_of_large(percent: int):
 def _with_shingles(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """``chosen`` (doc_id, set_key, region, n_shingles) with each set's shingles, read from the texts again."""
     def read(batches):
+        seen: set[int] = set()
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column("text")):
                 part = batch.slice(lo, hi - lo)
-                packed = pa.array([s.tobytes() for s in shingles(data, offsets, width)], pa.binary())
+                sets = shingles(data, offsets, width)
+                packed = pa.array([s.tobytes() for s in sets], pa.binary())
+                # A doc_id may come again, with the same text or with another one.
+                fits = []
+                for key, own in zip(part.column("set_key").to_pylist(), map(_set_key, sets)):
+                    fits.append(key == own and key not in seen)
+                    if fits[-1]:
+                        seen.add(key)
+                if len(seen) > BLOCK:
+                    seen.clear()
                 yield pa.RecordBatch.from_arrays([part.column("region"), part.column("set_key"), part.column("n_shingles"), packed],
-                                                 ["region", "set_key", "n_shingles", "shingles"])
+                                                 ["region", "set_key", "n_shingles", "shingles"]).filter(pa.array(fits, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     joined = rows_by_id(texts, id_bitmap(chosen.select("doc_id")), True).join(chosen, "doc_id")
@@ -303,7 +344,7 @@ def _region_links(sets: DataFrame, percent: int) -> DataFrame:
         pivots = materialize(sample.groupBy("region").applyInArrow(_pivots_of_large(percent), "region long, set_key long, shingles binary"), "pivots")
         shared = (pivots.join(large, "region").withColumn("piece", F.explode(F.sequence(F.lit(1), F.col("pieces"))))
                   .withColumn("task", F.xxhash64("region", "piece")))
-        work = work.union(shared.select(columns)).dropDuplicates(["task", "region", "piece", "set_key"])
+        work = work.union(shared.select(columns))
     links = materialize(work.groupBy("task").applyInArrow(_join_regions(percent), "a long, b long"), "links")
     if large.isEmpty():
         return links
@@ -334,15 +375,18 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     null or without words link with nothing. Returns, for every row, doc_id,
     n_shingles and component_id: the smallest doc_id reachable by links.
     """
-    sets = materialize(docs.select("doc_id", F.col("text").cast("string").alias("text"))
-                       .mapInArrow(_read_sets(width, percent), "doc_id long, set_key long, n_shingles long, marks array<long>"), "sets")
-    marks = sets.where("size(marks) > 0").select("set_key", "marks").mapInArrow(_marks_by_block, "mark long, a long, b long")
-    candidates = marks.repartition("mark").mapInArrow(_links_by_mark, "a long, b long")
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    sets = materialize(texts.mapInArrow(_read_sets(width), "doc_id long, set_key long, n_shingles long"), "sets")
+    pieces = int(sets.agg(F.sum("n_shingles")).first()[0] or 0) // (4 * BLOCK) + 1
+    common = spark.sparkContext.broadcast(common_shingles(texts, width))
+    marks = texts.select("text").mapInArrow(_marks_by_piece(width, percent, common, pieces), "piece long, marks binary, sets binary, links binary")
+    candidates = marks.groupBy("piece").applyInArrow(_links_of_piece, "a long, b long")
     regions = materialize(connected_components(candidates).select(F.col("node").alias("set_key"), F.col("component").alias("region")), "regions")
     chosen = (sets.where("n_shingles > 0").select("set_key", "doc_id", "n_shingles").join(regions, "set_key")
               .groupBy("set_key", "region", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
     chosen = materialize(chosen, "region-sets")
-    members = materialize(_with_shingles(docs, chosen, width).dropDuplicates(["set_key"]), "members")
+    members = materialize(_with_shingles(docs, chosen, width), "members")
     classes = connected_components(_region_links(members, percent)).withColumnRenamed("node", "set_key")
     lowest = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("low"))
     lowest = lowest.join(classes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

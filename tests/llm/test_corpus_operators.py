@@ -60,6 +60,31 @@ def test_jaccard_components_equal_brute_force(spark, monkeypatch, width, percent
     assert kept.count() == len({c for _, c in jaccard_brute_force(texts, width, percent).values()})
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_signature_whatever_is_common(percent):
+    rng = np.random.default_rng(percent)
+    for trial in range(600):
+        size = int(rng.integers(1, 400))
+        union = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        # Take as many shingles out of either set as a link allows.
+        apart = rng.permutation(len(union))[:len(union) * (100 - percent) // 100]
+        cut = int(rng.integers(0, len(apart) + 1))
+        a, b = np.delete(union, apart[:cut]), np.delete(union, apart[cut:])
+        common = np.zeros(1 << jaccard_join.COMMON_BITS, bool)
+        often = union[rng.random(len(union)) < rng.choice([0, 0.3, 0.9, 1])]
+        common[(often >> np.uint64(64 - jaccard_join.COMMON_BITS)).astype(np.int64)] = True
+        if not np.array_equal(a, b):  # equal sets need no signature
+            assert np.intersect1d(jaccard_join.signatures(a, percent, common), jaccard_join.signatures(b, percent, common)).size
+
+
+def test_near_copies_with_repeated_doc_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(words[:58]), "some other text of few words"]
+    rows = [(1, texts[2]), (1, texts[0]), (1, texts[0]), (2, texts[1]), (3, texts[2])]
+    found = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_exact_copies(spark):
     texts = ["A b", "a B", None, "", "É", "é", "A b"]
     index = exact_dedup.new_index(spark)
