@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from seatwise.llm import exact_dedup, jaccard_join, licenses, line_dedup, mixing, packing, quality, secrets, top_k, toxicity
+from seatwise.llm import components, exact_dedup, jaccard_join, licenses, line_dedup, mixing, packing, quality, secrets, top_k, toxicity
 from seatwise.llm.automata import Automaton
 
 DOCS = "doc_id long, text string, source string, lang string, n_chars long, marks string"
@@ -77,6 +77,17 @@ def test_linked_sets_share_a_signature_whatever_is_common(percent):
             assert np.intersect1d(jaccard_join.signatures(a, percent, common), jaccard_join.signatures(b, percent, common)).size
 
 
+@pytest.mark.parametrize("held", [1 << 20, 40])
+def test_connected_components(spark, monkeypatch, held):
+    monkeypatch.setattr(components, "TASK_EDGES", held)  # the last case spreads the edges over tasks
+    path = [(i, i + 1) for i in range(10, 60)]
+    edges = path + [(9, 60), (5, 5), (3, 2), (2, 3), (-7, 100), (100, 70)] + [(200, i) for i in range(201, 240)]
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    expected = {i: 9 for i in range(9, 61)} | {2: 2, 3: 2, -7: -7, 100: -7, 70: -7} | {i: 200 for i in range(200, 240)}
+    assert sorted((r.node, r.component) for r in found) == sorted(expected.items())
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_near_copies_with_repeated_doc_ids(spark):
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join(words), " ".join(words[:58]), "some other text of few words"]
