@@ -167,6 +167,22 @@ def _meetings(edits: int):
     return meet
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """The distinct rows of keys of very many lines, each in the cells of a square of parts.
+
+    Lookup rows fill a column and index rows a row, so any two of them meet. Lines
+    of equal length may have only index rows in common: these also fill their
+    column above the diagonal, where they meet the rows of the parts before.
+    """
+    sizes = rows.groupBy("slot").agg(F.ceil(F.count("*") / HOT_KEY).alias("parts"))
+    rows = rows.join(F.broadcast(sizes), "slot")
+    mine, parts = F.pmod(F.xxhash64("key_lines"), "parts"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    across = F.transform(parts, lambda p: mine * F.col("parts") + p)
+    down = F.transform(parts, lambda p: p * F.col("parts") + mine)
+    above = F.slice(down, 1, mine.cast("int"))
+    return rows.withColumn("part", F.explode(F.when(F.col("index"), F.concat(across, above)).otherwise(down)))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFrame:
     """Which lines of each document repeat an earlier line.
 
@@ -180,18 +196,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataF
     spark = docs.sparkSession
     read = materialize(read_lines(docs, edits, shortest), "lines")
     counts = bucket_counts(read.select("keys"), lambda batch: iter([batch.column(0).flatten().to_numpy().view(np.uint64)]), COUNTER_BITS)
-    hot = {int(i): int(-(-counts[i] // HOT_KEY)) for i in np.flatnonzero(counts > HOT_KEY)}
-    rows = read.select(F.explode(F.arrays_zip("keys", "key_lines", "sketches", "index")).alias("r")).select("r.*")
+    rows = read.select(F.explode(F.arrays_zip("keys", "key_lines", "sketches", "index")).alias("r")).select("r.*", F.lit(0).cast("long").alias("part"))
+    hot = [(int(i),) for i in np.flatnonzero(counts > HOT_KEY)]
     if hot:
-        # A key of very many lines is dealt out: each part of its index meets each part of its lookups.
-        table = spark.createDataFrame(list(hot.items()), "slot long, parts long")
-        rows = rows.join(F.broadcast(table), F.shiftrightunsigned("keys", 64 - COUNTER_BITS) == F.col("slot"), "left")
-        mine, parts = F.pmod(F.xxhash64("key_lines"), "parts"), F.sequence(F.lit(0), F.col("parts") - 1)
-        cells = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).when(
-            F.col("index"), F.transform(parts, lambda p: mine * F.col("parts") + p)).otherwise(F.transform(parts, lambda p: p * F.col("parts") + mine))
-        rows = rows.withColumn("part", F.explode(cells))
-    else:
-        rows = rows.withColumn("part", F.lit(0).cast("long"))
+        slot, hot = F.shiftrightunsigned("keys", 64 - COUNTER_BITS), F.broadcast(spark.createDataFrame(hot, "slot long"))
+        common = rows.withColumn("slot", slot).join(hot, "slot").distinct()
+        rows = rows.join(hot, slot == F.col("slot"), "left_anti").union(_dealt_out(materialize(common, "common-keys")).select(rows.columns))
     pairs = materialize(rows.select("keys", "part", "key_lines", "sketches", "index").repartition("keys", "part")
                         .mapInArrow(_meetings(edits), "a long, b long").distinct(), "line-pairs")
     places = read.select("doc_id", F.posexplode("lines").alias("place", "line")).where("line <> 0")

@@ -201,6 +201,17 @@ def test_repeated_lines(spark):
     assert left[1] == "" and left[4] == f"{line} but much longer" and left[2] is None
 
 
+def test_lines_of_equal_length_meet_under_very_common_keys(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOT_KEY", 4)
+    # Made-up lines of three parts of equal size, so that every part stands in many lines; last parts are alike in pairs.
+    lines = [x + y + z for x in ("worker one ", "server two ", "client six ") for y in ("has put out", "will accept", "can't find ")
+             for z in (" 1 parcel..", " 2 parcel..", " the letter", " thy letter", " its answer", " itz answer")]
+    rows = {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs_of(spark, lines)).collect()}
+    alike = lambda i, j: line_dedup.within_edits(lines[i].encode(), lines[j].encode(), 2)
+    assert rows == {i: [0] if any(alike(i, j) for j in range(i)) else [] for i in range(len(lines))}
+    assert sum(map(len, rows.values())) == len(lines) // 2
+
+
 def test_edit_distance_band():
     assert line_dedup.within_edits(b"kitten", b"sitting", 3) and not line_dedup.within_edits(b"kitten", b"sitting", 2)
     assert line_dedup.within_edits(b"", b"ab", 2) and line_dedup.within_edits(b"same", b"same", 0)
