@@ -225,6 +225,21 @@ def test_licences_are_found_and_inherited(spark):
     assert rows == {0: ("Apache-2.0", "file"), 1: ("Apache-2.0", "a"), 2: ("MIT", "file"), 3: (None, None), 4: (None, None), 5: ("Apache-2.0", "a")}
 
 
+def test_licence_texts_and_headers_of_several_lines(spark):
+    known = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    # Made-up source files around real licence wording.
+    untitled = known["MIT"].split("\n", 2)[2].replace("<year> <owner>", "2020 Some Body")
+    gnu = dict(licenses.HEADERS[1:])
+    header = lambda text: "#!/bin/sh\n# Sorts the parcels of a day by weight and street.\n#\n" + "".join(f"# {line}\n#\n" for line in text.split("\n")) + "\nsort -n parcels"
+    files = [(f"{name}/LICENSE", text, name) for name, text in known.items()] + [(f"{name}/sub/code.c", "int x;", name) for name in known]
+    files += [("mit/COPYING", untitled, "MIT"), ("mit/a.c", "int x;", "MIT"), ("b.js", f"/*\n{known['BSD-3-Clause']}*/\n\nlet x = 1", "BSD-3-Clause")]
+    files += [(f"GPL-2.0/{name}.sh", header(text), name) for name, text in gnu.items()]
+    files += [("MIT/apache.sh", header(licenses.HEADERS[0][1]), "Apache-2.0"), ("c.txt", "We talked about the license of the driver.\n\nThen we left.", None)]
+    df = spark.createDataFrame([(i, p, t) for i, (p, t, _) in enumerate(files)], "doc_id long, path string, text string")
+    found = {r.path: r.licence for r in licenses.scan_licences(df).collect()}
+    assert found == {path: licence for path, _, licence in files}
+
+
 def labelled(spark, bad):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(500)]
