@@ -83,6 +83,21 @@ def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
     return np.concatenate(keys), np.concatenate(lines), np.concatenate(index)
 
 
+def _allowed_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``segment_keys`` for each number of edits, over the lines that may be in a pair with so many."""
+    size, none = ends - starts, np.zeros(0, np.int64)
+    found = [(none.astype(np.uint64), none, none.astype(bool))]
+    for allowed in range(1, edits + 1):
+        # The shorter line of a pair decides; the other one is up to ``allowed`` bytes longer.
+        low, high = -(-allowed * shortest // edits), -(-(allowed + 1) * shortest // edits)
+        some = np.flatnonzero((size >= low) & ((size < high + allowed) | (allowed == edits)))
+        if len(some):
+            keys, lines, index = segment_keys(data, starts[some], ends[some], allowed)
+            found.append((keys, some[lines], index))
+    keys, lines, index = (np.concatenate(c) for c in zip(*found))
+    return keys, lines, index
+
+
 def _sketches(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each line how often 16 classes of bytes occur, modulo 16, in four bits each."""
     line = np.repeat(np.arange(len(starts)) * 17, np.diff(np.append(starts, len(data))))
@@ -123,9 +138,9 @@ def read_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
                 line = word_hashes(data, starts, ends) if len(data) else np.zeros(len(starts), np.uint64)
                 line[ends == starts] = 0
                 _, new = np.unique(line, return_index=True)
-                new = np.sort(new[(ends - starts)[new] >= shortest])
+                new = np.sort(new[(ends - starts)[new] * edits >= shortest])
                 of_doc = np.searchsorted(first, new, "right") - 1
-                keys, which, index = segment_keys(data, starts[new], ends[new], edits) if len(new) else (line[:0], new, new)
+                keys, which, index = _allowed_keys(data, starts[new], ends[new], edits, shortest)
                 order = np.argsort(which, kind="stable")
                 keys, which, index = keys[order], which[order], index[order]
                 bounds = np.searchsorted(of_doc[which], np.arange(hi - lo + 1))
@@ -187,9 +202,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataF
     """Which lines of each document repeat an earlier line.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Lines end at line
-    feeds. Two lines are alike if they are equal, or if both have at least
-    ``shortest`` bytes and differ by at most ``edits`` edits of a byte; classes
-    are all lines joined by such links. The first line of a class, by doc_id and
+    feeds. Two lines are alike if they are equal, or if they differ by at most
+    ``edits`` edits of a byte. Lines under ``shortest`` bytes allow fewer edits, in
+    proportion to the shorter line: with the defaults one from 10 bytes on, and
+    none below. Classes are all lines joined by such links. The first line of a class, by doc_id and
     place, stays; empty lines always do. Returns, for every row, doc_id, n_lines
     (0 for null or empty texts) and ``dropped``, the places (from 0) to drop.
     """
@@ -206,7 +222,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataF
                         .mapInArrow(_meetings(edits), "a long, b long").distinct(), "line-pairs")
     places = read.select("doc_id", F.posexplode("lines").alias("place", "line")).where("line <> 0")
     firsts = materialize(places.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")), "first-lines")
-    classes = connected_components(_verified(docs, pairs, firsts, edits)).withColumnRenamed("node", "line")
+    classes = connected_components(_verified(docs, pairs, firsts, edits, shortest)).withColumnRenamed("node", "line")
     repeated = firsts.join(classes, "line", "left").where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "line"))
     stays = repeated.groupBy("component").agg(F.min("first").alias("stays"))
     keep = materialize(repeated.join(stays, "component").select("line", "stays"), "line-classes")
@@ -215,8 +231,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataF
     return read.select("doc_id", F.size("lines").alias("n_lines")).join(drop, "doc_id", "left").select("doc_id", "n_lines", F.coalesce("dropped", empty).alias("dropped"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """The pairs of lines that are within ``edits`` edits, read from the texts."""
+def _verified(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """The pairs of lines that are within the edits their length allows, read from the texts."""
+    allowed = lambda a, b: min(edits, min(len(a), len(b)) * edits // max(shortest, 1))
+
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().join(firsts, "line")
     wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("line", F.col("first.place").alias("place"))).alias("wanted"))
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
@@ -225,7 +243,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, edits: int)
     def verify(batches):
         for batch in batches:
             a, b, left, right = (c.to_pylist() for c in batch.columns)
-            good = pa.array([within_edits(x.encode(), y.encode(), edits) for x, y in zip(left, right)], pa.bool_())
+            good = pa.array([within_edits(x, y, allowed(x, y)) for x, y in ((x.encode(), y.encode()) for x, y in zip(left, right))], pa.bool_())
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(good)
 
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a")

@@ -212,6 +212,23 @@ def test_lines_of_equal_length_meet_under_very_common_keys(spark, monkeypatch):
     assert sum(map(len, rows.values())) == len(lines) // 2
 
 
+def test_short_lines_allow_fewer_edits(spark):
+    # Made-up lines of 8 to 23 bytes, each followed by copies with one and two edits.
+    rng, lines = random.Random(4), []
+    for size in range(8, 24):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+        lines += [line, line[:3] + "#" + line[4:], line[:5] + line[6:], line[:-2] + "+" + line[-2:], "%" + line[1:-1] + "%"]
+    alike = lambda a, b: line_dedup.within_edits(a.encode(), b.encode(), min(2, min(len(a), len(b)) // 10))
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if alike(lines[i], lines[j]):
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    rows = {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs_of(spark, lines)).collect()}
+    assert rows == {i: [0] if group[i] < i else [] for i in range(len(lines))}
+
+
 def test_edit_distance_band():
     assert line_dedup.within_edits(b"kitten", b"sitting", 3) and not line_dedup.within_edits(b"kitten", b"sitting", 2)
     assert line_dedup.within_edits(b"", b"ab", 2) and line_dedup.within_edits(b"same", b"same", 0)
