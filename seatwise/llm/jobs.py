@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seatwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, packing, quality, secrets, top_k, toxicity
+from seatwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, packing, quality, secrets, simhash, top_k, toxicity
 
 
 def byte_tokenizer(spark: SparkSession, folder: str | None = None) -> packing.Tokenizer:
@@ -73,3 +73,8 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of each document that repeat an earlier line, up to two edits."""
     return line_dedup.repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document, and groups of those that differ in at most three bits."""
+    return simhash.simhash_components(spark.read.parquet(f"{tables_dir}/documents.parquet"))
