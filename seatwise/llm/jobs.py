@@ -15,13 +15,14 @@ from seatwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, packing,
 
 def byte_tokenizer(spark: SparkSession, folder: str | None = None) -> packing.Tokenizer:
     """The byte-level tokenizer of 50,257 ids in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return packing.Tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.Tokenizer(spark, f"{path}.tiktoken", f"{path}.json", {"<|endoftext|>": 50256})
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are exact copies, and which copy stays."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return exact_dedup.deduplicate(docs, exact_dedup.new_index(spark))
+    return exact_dedup.deduplicate(docs, exact_dedup.new_index(spark, docs.count()))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in each document: counts and a digest of the pattern matches, and all spans."""
     found = secrets.find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    counts = [F.size(F.filter("matches", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)]
+    kinds = F.transform("matches", lambda match: match["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)]
     return found.select("doc_id", *counts, F.sha2(secrets.described("matches"), 256).alias("base_sha256"), secrets.described("spans").alias("spans"))
 
 

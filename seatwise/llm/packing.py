@@ -11,6 +11,7 @@ place of each piece by its length and its rank among the pieces of that length.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from functools import lru_cache
 
@@ -23,18 +24,33 @@ from seatwise.llm.common import materialize, text_slices
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STEPS = 128
+BLANK_RUN = 20_000
+LONG_BLANKS = re.compile(rf"\s{{{BLANK_RUN}}}")
 
 
 class Tokenizer:
-    """A byte-level BPE tokenizer, read from a file of ranks and sent to the tasks."""
+    """A byte-level BPE tokenizer, read from two files of one vocabulary and sent to the tasks.
 
-    def __init__(self, spark: SparkSession, ranks_path: str, special: dict[str, int]):
-        with open(ranks_path, "rb") as file:
-            self.ranks = spark.sparkContext.broadcast(file.read())
+    The file of ranks serves the faster encoder, which can't take very long runs
+    of blanks. Texts that hold one are encoded with the full description.
+    """
+
+    def __init__(self, spark: SparkSession, ranks_path: str, description_path: str, special: dict[str, int]):
+        with open(ranks_path, "rb") as ranks, open(description_path, "rb") as description:
+            self.ranks, self.description = (spark.sparkContext.broadcast(file.read()) for file in (ranks, description))
         self.special = tuple(special.items())
 
-    def encoder(self):
-        return _encoder(self.ranks.value, self.special)
+    def encode(self, text: str) -> list[int]:
+        if len(text) > BLANK_RUN and LONG_BLANKS.search(text):
+            return _full_encoder(self.description.value).encode(text, add_special_tokens=False).ids
+        return _encoder(self.ranks.value, self.special).encode(text, allowed_special="all")
+
+
+@lru_cache(1)
+def _full_encoder(description: bytes):
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_buffer(description)
 
 
 @lru_cache(1)
@@ -59,13 +75,13 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: i
     a piece, and its place among those of that length there.
     """
     def read(batches):
-        encoder, placed = tokenizer.encoder(), np.zeros(capacity + 1, np.int64)
+        placed = np.zeros(capacity + 1, np.int64)
         block = TaskContext.get().partitionId()
         for batch in batches:
             for lo, hi, _, _ in text_slices(batch.column(1)):
                 rows = []
                 for doc_id, text in zip(batch.column(0)[lo:hi].to_pylist(), batch.column(1)[lo:hi].to_pylist()):
-                    ids = encoder.encode(text or "", allowed_special="all")
+                    ids = tokenizer.encode(text or "")
                     ids.append(end_id)
                     data = np.array(ids, "<u4").tobytes()
                     for piece, (start, length) in enumerate(cut(len(ids), capacity)):
