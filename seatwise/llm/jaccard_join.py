@@ -4,9 +4,9 @@ Jaccard distance is a metric, but documents that share no shingle all lie at
 distance 1 of each other, where no pivot tells them apart. So the join has two
 levels:
 
-1. Spark splits the shingle space into classes, one more than the number of
-   shingles in which a linked pair may differ. A linked pair then agrees on a
-   whole class. Documents that agree on some class, directly or through others,
+1. Spark splits the shingle space into classes, a few more than the number of
+   shingles in which a linked pair may differ. A linked pair then agrees on a few
+   whole classes. Documents that agree on so many, directly or through others,
    form a region; all others have no link and are done.
 2. Inside a region, pivots create Voronoi cells. A set also joins each cell whose
    pivot is at most twice the link distance farther than its own (the triangle
@@ -34,21 +34,27 @@ SHARED_PIVOTS = 16
 PIVOT_SAMPLE = 256
 BRUTE_FORCE = 24
 COMMON_BITS = 22
+SHARED = 3
+FEW = 32
 
 _ODD = np.uint64(0x9FB21C651E98DF25)
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
 @lru_cache(None)
-def _classes(size: int, percent: int) -> tuple[int, int, int, int]:
-    """Size class of ``size``: its number, largest size, allowed difference and spare classes."""
+def _classes(size: int, percent: int) -> tuple[int, int, int, int, int]:
+    """Size class of ``size``: its number, largest size, allowed difference, spare classes, and how often to repeat a key.
+
+    Sets of so few shingles that a linked pair may share less than ``SHARED``
+    have each key several times.
+    """
     low, number = 1, 0
     while (high := max(low + 1, int(low * GROWTH))) <= size:
         low, number = high, number + 1
     most = high - 1
     differ = (100 - percent) * 2 * most // (100 + percent)
-    empty = (differ + 1) * np.exp(-low / (differ + 1))
-    return number, most, differ, min(differ, int(1.5 * empty + 3 * np.sqrt(empty)) + 1)
+    empty = (differ + SHARED) * np.exp(-low / (differ + SHARED))
+    return number, most, differ, min(differ, int(1.5 * empty + 3 * np.sqrt(empty)) + 1), SHARED if low * percent < SHARED * 100 else 1
 
 
 @lru_cache(4096)
@@ -57,13 +63,13 @@ def _edges(classes: int) -> np.ndarray:
 
 
 def signatures(values: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """Keys of which two sets share one if 100 * intersection >= percent * union.
+    """Keys of which two sets share ``SHARED`` or more if 100 * intersection >= percent * union.
 
     ``values`` are a set's sorted shingles, and ``common`` tells by their
     leading bits which of them occur unusually often. Most keys stand for all
     other shingles of one class, so a passage that many texts share makes no
     key. Where very many classes are empty, single shingles take their place:
-    the first ones, one more than may differ, common ones last.
+    the first ones, as many more than may differ, common ones last.
     """
     if not len(values):
         return values
@@ -74,18 +80,19 @@ def signatures(values: np.ndarray, percent: int, common: np.ndarray) -> np.ndarr
     np.cumsum(mix(rare ^ _SALT), out=total[1:])
     reach = size * 100 // percent
     while True:
-        number, most, differ, spare = _classes(size, percent)
+        number, most, differ, spare, repeats = _classes(size, percent)
         if differ:
-            classes = differ + 1 + spare
+            classes, needed = differ + SHARED + spare, differ + SHARED
             at = np.empty(classes + 1, np.int64)
             at[0], at[-1] = 0, len(rare)
             at[1:-1] = np.searchsorted(rare, _edges(classes))
             full = at[1:] > at[:-1]
             keys = (total[at[1:]] - total[at[:-1]])[full] + np.flatnonzero(full).astype(np.uint64) * _ODD
-            out.append(mix(keys ^ np.uint64(number)))
+            found = [mix(keys ^ np.uint64(number))]
             if classes - full.sum() > spare:
-                singles = np.concatenate([rare[:differ + 1], values[often][:max(0, differ + 1 - len(rare))]])
-                out.append(mix(singles ^ np.uint64(number + (1 << 32))))
+                singles = np.concatenate([rare[:needed], values[often][:max(0, needed - len(rare))]])
+                found.append(mix(singles ^ np.uint64(number + (1 << 32))))
+            out += found + [mix(keys + np.uint64(i)) for i in range(1, repeats) for keys in found]
         if reach <= most:
             return np.concatenate(out) if out else np.zeros(0, np.uint64)
         size = most + 1
@@ -122,36 +129,41 @@ def _read_sets(width: int):
     return read
 
 
-def _stars(mark: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Link the sets of each mark to their smallest; keep one row for each mark."""
+def _by_mark(mark: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct (mark, set) in order, each with its place and the number of sets under its mark."""
     order = np.lexsort((a, mark))
     mark, a = mark[order], a[order]
-    first = np.ones(len(mark), bool)
-    first[1:] = mark[1:] != mark[:-1]
-    low = a[np.flatnonzero(first)][np.cumsum(first) - 1]
-    return mark, a, low, first
+    new = np.ones(len(mark), bool)
+    new[1:] = (mark[1:] != mark[:-1]) | (a[1:] != a[:-1])
+    mark, a = mark[new], a[new]
+    first = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]])) if len(mark) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(first, len(mark)))
+    return mark, a, np.arange(len(mark)) - np.repeat(first, sizes), np.repeat(sizes, sizes)
 
 
 def _marks_by_piece(width: int, percent: int, common, pieces: int):
-    """Signatures with their smallest set, and links among sets that share one, packed by piece.
+    """Signatures of each set, packed by piece, and links among sets under frequent signatures.
 
-    Works on blocks of texts: a signature leaves its block once, however many
-    sets share it. Six of its bytes are enough beside the piece's number.
+    Works on blocks of texts: a signature that more than ``FEW`` sets of a block
+    share leaves it once, with links from its smallest set to the others. Four
+    bytes of a signature are enough beside the piece's number: sets that agree
+    on several by chance are told apart later.
     """
     def pack(marks: list[np.ndarray], keys: list[int]):
-        mark, a, low, first = _stars(np.concatenate(marks), np.repeat(np.array(keys, np.int64), [len(m) for m in marks]))
-        links = np.unique(np.stack([a, low], 1)[a != low], axis=0)
-        mark, a = mark[first], a[first]
-        of_mark = (mix(mark) % np.uint64(pieces)).astype(np.int64)
+        mark, a, place, sizes = _by_mark(np.concatenate(marks), np.repeat(np.array(keys, np.int64), [len(m) for m in marks]))
+        often = (sizes > FEW) & (place > 0)
+        links = np.unique(np.stack([a[often], a[np.flatnonzero(often) - place[often]]], 1), axis=0)
+        mark, a = mark[~often], a[~often]
+        of_mark = ((mark >> np.uint64(32)) % np.uint64(pieces)).astype(np.int64)
         of_link = (mix(links[:, 0].view(np.uint64)) % np.uint64(pieces)).astype(np.int64)
-        order = np.argsort(of_mark, kind="stable")
-        short, a = mark[order].view(np.uint8).reshape(-1, 8)[:, :6], a[order]
+        order = np.lexsort((a, of_mark))
+        short, a = mark[order].astype(np.uint32), a[order]
         links = links[np.argsort(of_link, kind="stable")]
         at, link_at = (np.concatenate([[0], np.cumsum(np.bincount(of, minlength=pieces))]) for of in (of_mark, of_link))
         for i in np.flatnonzero((at[1:] > at[:-1]) | (link_at[1:] > link_at[:-1])):
-            marked, linked = slice(at[i], at[i + 1]), slice(link_at[i], link_at[i + 1])
-            yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int64()), "marks": [short[marked].tobytes()],
-                                              "sets": [a[marked].tobytes()], "links": [links[linked].tobytes()]})
+            sets, counts = np.unique(a[at[i]:at[i + 1]], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int64()), "marks": [short[at[i]:at[i + 1]].tobytes()], "sets": [sets.tobytes()],
+                                              "counts": [counts.astype(np.uint32).tobytes()], "links": [links[link_at[i]:link_at[i + 1]].tobytes()]})
 
     def read(batches):
         seen, marks, keys, held = set(), [], [], 0
@@ -176,16 +188,27 @@ def _marks_by_piece(width: int, percent: int, common, pieces: int):
 
 
 def _links_of_piece(table: pa.Table) -> pa.Table:
-    """The links among sets that share a signature, and those found before."""
+    """Pairs of sets with the number of signatures that they share here.
+
+    Under a signature of more than ``FEW`` sets, all are linked to the smallest
+    one instead, and these links count as ``SHARED``.
+    """
     def joined(name: str, kind) -> np.ndarray:
         return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    short = joined("marks", np.uint8).reshape(-1, 6)
-    mark = np.zeros((len(short), 8), np.uint8)
-    mark[:, :6] = short
-    _, a, low, _ = _stars(mark.view(np.uint64).ravel(), joined("sets", np.int64))
-    links = np.unique(np.concatenate([joined("links", np.int64).reshape(-1, 2), np.stack([a, low], 1)[a != low]]), axis=0)
-    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+    mark, a, place, sizes = _by_mark(joined("marks", np.uint32), np.repeat(joined("sets", np.int64), joined("counts", np.uint32)))
+    often = (sizes > FEW) & (place > 0)
+    links = np.concatenate([joined("links", np.int64).reshape(-1, 2), np.stack([a[often], a[np.flatnonzero(often) - place[often]]], 1)])
+    links = np.unique(links, axis=0)
+    few = (sizes > 1) & (sizes <= FEW)
+    a, place = a[few], place[few]
+    pairs = [np.stack([a[at], a[at - step]], 1) for step in range(1, FEW) if len(at := np.flatnonzero(place >= step))]
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    first = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)])) if len(pairs) else np.zeros(0, np.int64)
+    counts = np.concatenate([np.full(len(links), SHARED), np.diff(np.append(first, len(pairs)))])
+    both = np.concatenate([links, pairs[first]])
+    return pa.table({"a": both[:, 0], "b": both[:, 1], "shared": counts})
 
 
 class Region:
@@ -380,8 +403,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sets = materialize(texts.mapInArrow(_read_sets(width), "doc_id long, set_key long, n_shingles long"), "sets")
     pieces = int(sets.agg(F.sum("n_shingles")).first()[0] or 0) // (4 * BLOCK) + 1
     common = spark.sparkContext.broadcast(common_shingles(texts, width))
-    marks = texts.select("text").mapInArrow(_marks_by_piece(width, percent, common, pieces), "piece long, marks binary, sets binary, links binary")
-    candidates = marks.groupBy("piece").applyInArrow(_links_of_piece, "a long, b long")
+    marks = texts.select("text").mapInArrow(_marks_by_piece(width, percent, common, pieces), "piece long, marks binary, sets binary, counts binary, links binary")
+    candidates = (marks.groupBy("piece").applyInArrow(_links_of_piece, "a long, b long, shared long")
+                  .groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED).select("a", "b"))
     regions = materialize(connected_components(candidates).select(F.col("node").alias("set_key"), F.col("component").alias("region")), "regions")
     chosen = (sets.where("n_shingles > 0").select("set_key", "doc_id", "n_shingles").join(regions, "set_key")
               .groupBy("set_key", "region", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
