@@ -12,9 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seatwise.llm.common import ascii_lower, materialize
+from seatwise.llm.common import ascii_lower, id_bitmap, materialize, rows_by_id
 from seatwise.session import fresh_folder
 
+BUCKET_TEXTS = 1 << 22
+
 
 def text_digest(text):
     """SHA-256 (binary) of a text with A-Z lower-cased; null counts as empty."""
@@ -72,18 +74,23 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
-def new_index(spark: SparkSession) -> DigestIndex:
-    """An empty index in the shared work folder."""
-    return DigestIndex(spark, fresh_folder(spark, "digest-index"))
+def new_index(spark: SparkSession, texts: int = 0) -> DigestIndex:
+    """An empty index in the shared work folder, with buckets for about ``texts`` texts."""
+    return DigestIndex(spark, fresh_folder(spark, "digest-index"), max(64, texts // BUCKET_TEXTS))
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """``docs`` without texts that the index or a larger ``doc_id`` already has.
 
-    Keeps the columns of ``docs``. Rows that repeat a whole document are
-    reduced to one.
+    Keeps the columns of ``docs``, whatever their names. Rows that repeat a
+    whole document are reduced to one. A row without a doc_id stays only where
+    no equal text has one. Only rows whose id belongs to a repeated text are
+    shuffled; all others pass as they are.
     """
-    kept = deduplicate(docs, index).where("kept").select(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_sha")).distinct()
-    marked = docs.withColumn("_digest", text_digest(F.col("text")))
-    return (marked.join(kept, F.col("_digest").eqNullSafe(F.col("_sha")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    verdicts = materialize(deduplicate(docs, index), "verdicts")
+    repeated = id_bitmap(verdicts.where("not kept or group_size > 1").select("doc_id"))
+    kept = rows_by_id(verdicts.where("kept"), repeated, True).select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
+    rows = rows_by_id(docs, repeated, True).select(F.struct("*").alias("row"), "doc_id", text_digest(F.col("text")).alias("digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    chosen = rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select("row.*")
+    return rows_by_id(docs, repeated, False).union(chosen)
