@@ -163,6 +163,15 @@ def _last_round(docs: DataFrame) -> DataFrame:
 
 
 def take_mix(docs: DataFrame, sources, **settings) -> DataFrame:
-    """``docs`` with each row as often as ``mix_sources`` takes it."""
-    taken = mix_sources(docs, sources, **settings).where("taken > 0").select(F.col("doc_id").alias("_id"), F.expr("taken div size").alias("_times")).dropDuplicates(["_id"])
-    return docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    """``docs`` with each row as often as ``mix_sources`` takes it.
+
+    Keeps the columns of ``docs``, whatever their names. Rows of one id and
+    the same sources are taken equally often; so are those without an id.
+    """
+    taken = mix_sources(docs, sources, **settings).where("taken > 0").select(
+        F.col("doc_id").alias("taken_id"), F.to_json("sources").alias("taken_from"), F.expr("taken div size").alias("times"))
+    own = F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources, F.array().cast("array<string>")))))
+    rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("*").alias("row"), "doc_id", own.alias("from"))
+    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("from").eqNullSafe(F.col("taken_from"))
+    return (rows.join(taken.dropDuplicates(["taken_id", "taken_from"]), same)
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")).select("row.*"))

@@ -8,8 +8,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from seatwise.llm import components, exact_dedup, jaccard_join, licenses, line_dedup, mixing, packing, quality, secrets, top_k, toxicity
+from seatwise.llm import components, exact_dedup, jaccard_join, jobs, licenses, line_dedup, mixing, packing, quality, secrets, top_k, toxicity
 from seatwise.llm.automata import Automaton
 
 DOCS = "doc_id long, text string, source string, lang string, n_chars long, marks string"
@@ -61,7 +62,7 @@ def test_jaccard_components_equal_brute_force(spark, monkeypatch, width, percent
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_share_a_signature_whatever_is_common(percent):
+def test_linked_sets_share_signatures_whatever_is_common(percent):
     rng = np.random.default_rng(percent)
     for trial in range(600):
         size = int(rng.integers(1, 400))
@@ -74,7 +75,8 @@ def test_linked_sets_share_a_signature_whatever_is_common(percent):
         often = union[rng.random(len(union)) < rng.choice([0, 0.3, 0.9, 1])]
         common[(often >> np.uint64(64 - jaccard_join.COMMON_BITS)).astype(np.int64)] = True
         if not np.array_equal(a, b):  # equal sets need no signature
-            assert np.intersect1d(jaccard_join.signatures(a, percent, common), jaccard_join.signatures(b, percent, common)).size
+            shared = np.intersect1d(jaccard_join.signatures(a, percent, common), jaccard_join.signatures(b, percent, common))
+            assert len(shared) >= jaccard_join.SHARED
 
 
 @pytest.mark.parametrize("held", [1 << 20, 40])
@@ -107,6 +109,20 @@ def test_exact_copies(spark):
     assert [r.text for r in later.collect()] == ["new"]
 
 
+CLASHING = "doc_id long, text string, source string, _id long, digest string, kept_id long, row string, copy int, `from` string, taken_id long"
+
+
+def test_stages_keep_columns_of_any_name_and_rows_without_id(spark):
+    rows = [(1, "a b"), (2, "A b"), (None, "a b"), (None, "c"), (None, "c"), (3, None), (4, ""), (5, "d e f"), (5, "d e f"), (5, "g")]
+    docs = spark.createDataFrame([(i, t, "s", 7, "x", 8, "y", 9, "z", 10) for i, t in rows], CLASHING)
+    kept = exact_dedup.drop_copies(docs, exact_dedup.new_index(spark))
+    assert kept.columns == docs.columns and {tuple(r)[3:] for r in kept.collect()} == {(7, "x", 8, "y", 9, "z", 10)}
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "c"), (2, "A b"), (4, ""), (5, "d e f"), (5, "g")]
+    mixed = mixing.take_mix(docs, F.array("source"), most=1)
+    assert mixed.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in mixed.collect()) == sorted((i or 0, t) for i, t in rows if t)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [rng.normal(size=8).round(1).tolist() for _ in range(150)]
@@ -129,7 +145,7 @@ def test_pattern_secrets_and_learnt_format(spark):
     rng = random.Random(5)
     code = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
     texts = [f'é Password = "{code(20)}" end' for _ in range(60)] + [None, "", "token: abc", "secret=token: abcdefgh", f"AKIA{'Z' * 16}", f"x {code(24)}",
-                                                                      f"see {code(11)}{code(11)} here", "internationalisation matters"]
+                                                                      f"see {code(11)}{code(11)} here", "internationalisation of 4111111111111111"]
     rows = {r.doc_id: r for r in secrets.find_secrets(docs_of(spark, texts)).collect()}
     kinds = [[s.kind for s in rows[i].matches] for i in range(60, 68)]
     assert kinds == [[], [], [], [], [1], [2], [], []]
@@ -157,7 +173,6 @@ def test_capped_targets_and_flow():
 def test_mix_meets_its_targets(spark):
     texts = ["w " * (1 + i * 7 % 40) for i in range(300)] + [None, ""]
     docs = docs_of(spark, texts, lambda i: None if i % 4 == 3 else f"s{i % 4}")
-    from pyspark.sql import functions as F
     rows = mixing.mix_sources(docs, F.array("source")).collect()
     again = mixing.mix_sources(docs, F.array("source")).collect()
     assert sorted((r.doc_id, r.taken) for r in rows) == sorted((r.doc_id, r.taken) for r in again)
@@ -168,10 +183,10 @@ def test_mix_meets_its_targets(spark):
 
 
 def test_packing_round_trip(spark):
-    tokenizer = packing.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
+    tokenizer = jobs.byte_tokenizer(spark)
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [t and t[:3000] for t in odd_texts()] + ["word " * 300]
+    texts = [t and t[:3000] for t in odd_texts()] + ["word " * 300, " " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
     rows = packing.pack(docs_of(spark, texts), tokenizer, capacity=64).collect()
     for i, text in enumerate(texts):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
@@ -284,3 +299,25 @@ def test_quality_on_held_out_documents(spark):
     assert all((scores[i] < 0.5) == (i % 4 == 0) for i in range(300, 400)) and len(scores) == 402
     assert quality.keep_good(docs, model).columns == docs.columns
     assert quality.keep_good(docs, quality.train(docs, labels.limit(0))).count() == 402
+
+
+def test_short_learnt_format_and_ordinary_tokens(spark):
+    # All credentials here are made up.
+    rng = random.Random(8)
+    pin = lambda: "".join(rng.choice("XYZ") + rng.choice("0123456789") for _ in range(6))
+    words = ["".join(rng.choices("aeioulnrst", k=rng.randint(6, 12))) for _ in range(500)]
+    texts = [f"secret: {pin()} " + " ".join(rng.choices(words, k=20)) for _ in range(80)] + [f"{pin()} and {rng.randrange(10**11, 10**12)}"] + words
+    rows = {r.doc_id: r for r in secrets.find_secrets(docs_of(spark, texts)).collect()}
+    assert [(s.start, s.end) for s in rows[80].spans] == [(0, 12)] and rows[80].matches == []
+    assert all(r.spans == r.matches for i, r in rows.items() if i != 80)
+
+
+def test_counts_of_each_kind_of_secret(spark, tmp_path):
+    # All credentials here are made up.
+    texts = [f"token=abcdef {'0a1b2c' * 4} pwd", f"AKIA{'Q' * 16}", None, "api-key: no, apikey: yes123 passwd=x", f"secret: {'9f' * 12}"]
+    docs_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in jobs.leaked_secrets(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_assign, r.n_access, r.n_hex, r.spans) for i, r in rows.items()} == {
+        0: (1, 0, 1, "assign:0:12,hex:13:37"), 1: (0, 1, 0, "access:0:20"), 2: (0, 0, 0, ""), 3: (1, 0, 0, "assign:13:27"),
+        4: (1, 0, 1, "assign:0:32,hex:8:32")}
+    assert all(r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest() for r in rows.values())
