@@ -20,7 +20,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.drop_copies(docs, exact_dedup.new_index(spark))
+    return exact_dedup.drop_copies(docs, exact_dedup.new_index(spark, docs.count()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
