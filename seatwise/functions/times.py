@@ -22,10 +22,8 @@ def _col(c) -> Column:
 
 
 def _fixed_width_start(c: Column) -> Column:
-    """Text shaped exactly 'dddd-dd-dd dd:dd:dd' by length and separators."""
-    return ((F.length(c) == 19) & c.substr(1, 1).between("0", "9")
-            & (c.substr(5, 1) == "-") & (c.substr(8, 1) == "-") & (c.substr(11, 1) == " ")
-            & (c.substr(14, 1) == ":") & (c.substr(17, 1) == ":"))
+    """Text shaped 'dddd-dd-dd dd:dd:dd' by its separators and first digit."""
+    return c.like("____-__-__ __:__:__") & c.between("0", ":")
 
 
 def parse_start(col) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 
 from pyspark.sql import Column, functions as F
 
@@ -16,16 +17,26 @@ FORMAT_TAGS = (
 # includes U+00A0 and U+3000), U+0009..U+000D, U+001C..U+001F and U+0085.
 WHITE_SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
 
-# One alternation applied in a single left-to-right pass: a tag is removed
-# where it stands, white space anywhere.  A tag formed only by removing white
-# space, such as （数字 3D） -> （数字3D）, therefore stays.
-TITLE_PATTERN = "|".join(FORMAT_TAGS) + "|" + WHITE_SPACE + "+"
 
+def title_pattern(format_tags=FORMAT_TAGS) -> str:
+    """What to remove from a title, as one alternation for a single pass.
 
-def normalize_title(col) -> Column:
-    """Title without the listed format tags and without white space."""
+    A tag is removed where it stands, white space anywhere.  A tag formed only
+    by removing white space, such as （数字 3D） -> （数字3D）, therefore stays.
+    Tags are grouped by their first character, so that most places of a title
+    need one comparison.
+    """
+    by_first: dict[str, list[str]] = {}
+    for tag in filter(None, format_tags):
+        by_first.setdefault(tag[0], []).append(re.escape(tag[1:]))
+    groups = [f"{re.escape(first)}(?:{'|'.join(rest)})" for first, rest in by_first.items()]
+    return "|".join([*groups, WHITE_SPACE + "+"])
+
+
+def normalize_title(col, format_tags=FORMAT_TAGS) -> Column:
+    """Title without the given format tags and without white space."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, F.lit(TITLE_PATTERN), F.lit(""))
+    return F.regexp_replace(c, F.lit(title_pattern(format_tags)), F.lit(""))
 
 
 def trim_blank(col) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from seatwise.functions.times import in_business_day, parse_start
-from seatwise.functions.titles import normalize_title
+from seatwise.functions.titles import FORMAT_TAGS, normalize_title
 from seatwise.operators.cleaning import DAY_START_HOUR, OPEN_STATUSES, is_empty_session
 from seatwise.operators.joins import sized_side
 from seatwise.operators.pairs import PAIR
@@ -15,7 +15,7 @@ STAGES = ("landed", "current", "in_business_day", "cleaned", "non_empty", "retai
 
 
 def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR,
-                 open_statuses=OPEN_STATUSES, sparse_max: int = 2) -> DataFrame:
+                 open_statuses=OPEN_STATUSES, sparse_max: int = 2, format_tags=FORMAT_TAGS) -> DataFrame:
     """Rows remaining and removed at each stage, from one pass over the rows.
 
     Each landed row is tagged with the stages it reaches and counted per
@@ -39,7 +39,7 @@ def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOU
         "cinema", "seats", "admissions", "_is_current",
         in_day.alias("_in_day"), cleaned.alias("_cleaned"),
         F.when(cleaned, F.when(F.col("film").isNull(), F.raise_error(F.lit("open in-window session without a film title")))
-               .otherwise(normalize_title("film"))).cast("string").alias("film"),
+               .otherwise(normalize_title("film", format_tags))).cast("string").alias("film"),
     )
     non_empty = F.col("_cleaned") & ~is_empty_session()
     per_pair = rows.groupBy(*PAIR).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from seatwise.functions.rounding import ratio
 from seatwise.functions.times import in_business_day
-from seatwise.functions.titles import normalize_title
+from seatwise.functions.titles import FORMAT_TAGS, normalize_title
 
 OPEN_STATUSES = ("开启",)  # status text of an open session, matched exactly
 DAY_START_HOUR = 6
@@ -22,13 +22,22 @@ def filter_open(df: DataFrame, open_statuses=OPEN_STATUSES) -> DataFrame:
     return df.where(F.col("status").isin(*open_statuses))
 
 
-def with_normalized_titles(df: DataFrame) -> DataFrame:
-    """Replace film by its normalized title; a null title fails the job.
+def require_complete(df: DataFrame) -> DataFrame:
+    """Fail the job on a session without a film title, admissions or seats.
 
-    The check is a filter, so it holds even where nothing uses the title.
+    The check is a filter, so it holds even where nothing uses the columns.
     """
-    missing = F.raise_error(F.lit("open in-window session without a film title")).cast("boolean")
-    return df.where(F.when(F.col("film").isNull(), missing).otherwise(True)).withColumn("film", normalize_title("film"))
+    needed = {"film": "a film title", "admissions": "admissions", "seats": "seats"}
+    complete = F.lit(True)
+    for column, what in needed.items():
+        missing = F.raise_error(F.lit(f"open in-window session without {what}")).cast("boolean")
+        complete = F.when(F.col(column).isNull(), missing).otherwise(complete)
+    return df.where(complete)
+
+
+def with_normalized_titles(df: DataFrame, format_tags=FORMAT_TAGS) -> DataFrame:
+    """Replace film by its title without format tags and white space."""
+    return df.withColumn("film", normalize_title("film", format_tags))
 
 
 def with_session_date(df: DataFrame) -> DataFrame:
@@ -37,12 +46,13 @@ def with_session_date(df: DataFrame) -> DataFrame:
 
 
 def clean_sessions(current: DataFrame, day_start_hour: int = DAY_START_HOUR,
-                   open_statuses=OPEN_STATUSES) -> DataFrame:
-    """Business-day window, open status, normalized title, calendar date."""
+                   open_statuses=OPEN_STATUSES, format_tags=FORMAT_TAGS) -> DataFrame:
+    """Business-day window, open status, complete rows, normalized title, calendar date."""
     return (current
             .transform(lambda d: filter_business_day(d, day_start_hour))
             .transform(lambda d: filter_open(d, open_statuses))
-            .transform(with_normalized_titles)
+            .transform(require_complete)
+            .transform(lambda d: with_normalized_titles(d, format_tags))
             .transform(with_session_date))
 
 

@@ -75,7 +75,8 @@ def exclude_private_bookings(df: DataFrame, cold: DataFrame) -> DataFrame:
 
 
 def flag_rows(rows: DataFrame, flags: DataFrame, halls: DataFrame | None = None,
-              releases: DataFrame | None = None, day_start_hour: int = DAY_START_HOUR) -> DataFrame:
+              releases: DataFrame | None = None, day_start_hour: int = DAY_START_HOUR,
+              high_occupancy: float = 0.7) -> DataFrame:
     """Attach every exclusion's verdict to each row instead of removing it.
 
     Adds ``is_sparse``, ``is_cold`` (pair flags), ``occupancy_band``,
@@ -86,7 +87,7 @@ def flag_rows(rows: DataFrame, flags: DataFrame, halls: DataFrame | None = None,
     out = (rows.join(sized_side(flags.select(*PAIR, "is_sparse", "is_cold")), PAIR, "left")
            .withColumn("is_sparse", F.coalesce("is_sparse", F.lit(False)))
            .withColumn("is_cold", F.coalesce("is_cold", F.lit(False)))
-           .transform(with_occupancy_band))
+           .transform(lambda d: with_occupancy_band(d, high_occupancy)))
     if halls is not None:
         marked = listed_halls(halls).withColumn("hall_listed", F.lit(True))
         out = (out.join(sized_side(marked), ["cinema", "hall"], "left")

@@ -128,6 +128,6 @@ def cold_pairs(profile: DataFrame, scope=(), **thresholds) -> DataFrame:
         *scope, *PAIR, "session_count", "occupancy", "seat_share", "revenue_share", "benefit_index")
 
 
-def pair_flags(profile: DataFrame, sparse_max: int = 2, scope=()) -> DataFrame:
+def pair_flags(profile: DataFrame, sparse_max: int = 2, scope=(), **cold_limits) -> DataFrame:
     """(cinema, film) with its sparse and cold flags, fixed before exclusions."""
-    return profile.select(*scope, *PAIR, is_sparse(sparse_max).alias("is_sparse"), is_cold().alias("is_cold"))
+    return profile.select(*scope, *PAIR, is_sparse(sparse_max).alias("is_sparse"), is_cold(**cold_limits).alias("is_cold"))

@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise import schema
-from seatwise.operators import approx, audit, exclusions as ex, profiles, quality
+from seatwise.functions.titles import FORMAT_TAGS
+from seatwise.operators import approx, audit, exclusions as ex, groups, profiles, quality, swaps
 from seatwise.operators.cleaning import clean_sessions
 from seatwise.operators.pairs import pair_flags
-from seatwise.plans import scoped
+from seatwise.plans import comparisons, scoped
 from seatwise.functions.times import range_label
 from seatwise.operators.ranking import cinema_ranking as rank_cinemas, loss_bounds as bounds_of, materialize
 from seatwise.plans.output import read_table, report_folder, write_table
@@ -24,7 +25,7 @@ from seatwise.plans.report import ReportInputs, metrics_from_rows, with_exclusio
 from seatwise.session import configure, output_root
 from seatwise.sources import landed
 from seatwise.sources.daily_csv import read_daily_csv
-from seatwise.sources.lookups import load_excluded_halls, load_film_releases
+from seatwise.sources.lookups import load_cinemas, load_excluded_halls, load_film_releases
 
 START = dt.date(2025, 6, 2)
 END = dt.date(2025, 6, 29)
@@ -121,12 +122,13 @@ def run_report(spark: SparkSession, raw: DataFrame, root: str, start=START, end=
 
     See :func:`write_report`; the table stage_counts is written too.
     ``settings`` go to ``ReportInputs.from_raw`` (``sparse_max``,
-    ``day_start_hour``, ``open_statuses``, ``cold_limits``).
+    ``day_start_hour``, ``open_statuses``, ``format_tags``, ``cold_limits``,
+    ``high_occupancy``).
     """
     configure(spark)
     report = ReportInputs.from_raw(raw, start, end, **settings)
     return write_report(report, root, start, end, halls, releases, private_bookings, fmt,
-                        stage_counts=audit.stage_counts(raw, start, end))
+                        stage_counts=audit.stage_counts(raw, start, end, **{k: v for k, v in settings.items() if k not in ("cold_limits", "high_occupancy")}))
 
 
 def write_report(report: ReportInputs, root: str, start, end, halls: DataFrame | None = None,
@@ -405,6 +407,48 @@ def exclusion_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         film_releases(spark, tables_dir))
 
 
+# Comparisons -----------------------------------------------------------------
+
+def ranking_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each cinema's rank moves when any one business day is left out."""
+    days = landed.current_files(screenings(spark, tables_dir), START, END).select("file_date").distinct()
+    return comparisons.ranking_stability(report(spark, tables_dir).clean, days)
+
+
+def report_settings_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking with three more format tags, with listed rows left out, and with wider limits for block bookings."""
+    wide = {"min_occupancy": 0.2, "max_seat_share": 0.1, "min_benefit": 1.8}
+    more_tags = report(spark, tables_dir, format_tags=(*FORMAT_TAGS, "（4D）", "（杜比视界）", "（CINITY）"))
+    return comparisons.settings_comparison(report(spark, tables_dir, cold_limits=wide, high_occupancy=0.6), more_tags,
+                                           excluded_halls(spark, tables_dir), film_releases(spark, tables_dir))
+
+
+def previous_week_rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether last week's admissions would have been a better guide for seats than the actual schedule."""
+    return comparisons.previous_week_backtest(report(spark, tables_dir).clean)
+
+
+def ranking_as_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking as it stood at the end of each day on which files landed."""
+    configure(spark)
+    return comparisons.ranking_as_landed(screenings(spark, tables_dir), START, END)
+
+
+def missed_hall_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sold-out sessions that could have had a larger hall in the same hour."""
+    return swaps.missed_hall_swaps(report(spark, tables_dir).clean)
+
+
+def chain_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking rolled up to the owning chains."""
+    return groups.chain_ranking(report(spark, tables_dir).metrics, load_cinemas(spark, f"{tables_dir}/cinemas.parquet"))
+
+
+def city_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cinema's shares of its city's market."""
+    return groups.city_market_share(report(spark, tables_dir).metrics, load_cinemas(spark, f"{tables_dir}/cinemas.parquet"))
+
+
 # Approximate aggregates ------------------------------------------------------
 
 def approx_distinct_films_per_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from seatwise.functions.titles import FORMAT_TAGS
 from seatwise.operators import exclusions as ex
 from seatwise.operators.cleaning import DAY_START_HOUR, OPEN_STATUSES, clean_sessions, is_empty_session
 from seatwise.operators.metrics import film_metrics
@@ -34,19 +35,20 @@ class ReportInputs:
     scope: tuple = ()
     sparse_max: int = SPARSE_MAX
     cold_limits: dict = field(default_factory=dict)
+    high_occupancy: float = 0.7
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_raw(cls, raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR,
-                 open_statuses=OPEN_STATUSES, **kw) -> "ReportInputs":
+                 open_statuses=OPEN_STATUSES, format_tags=FORMAT_TAGS, **kw) -> "ReportInputs":
         """From landed rows: latest deliveries of files dated in the range."""
-        return cls(clean_sessions(current_sessions(raw, start, end), day_start_hour, open_statuses), **kw)
+        return cls(clean_sessions(current_sessions(raw, start, end), day_start_hour, open_statuses, format_tags), **kw)
 
     @classmethod
     def from_sessions(cls, sessions: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR,
-                      open_statuses=OPEN_STATUSES, **kw) -> "ReportInputs":
+                      open_statuses=OPEN_STATUSES, format_tags=FORMAT_TAGS, **kw) -> "ReportInputs":
         """From typed current session rows (start_ts, file_date, ...)."""
-        return cls(clean_sessions(in_date_range(sessions, start, end), day_start_hour, open_statuses), **kw)
+        return cls(clean_sessions(in_date_range(sessions, start, end), day_start_hour, open_statuses, format_tags), **kw)
 
     def _memo(self, key, build):
         if key not in self._cache:
@@ -108,6 +110,7 @@ def exclusion_keeps(rows_flagged: DataFrame) -> dict[str, Column]:
         "default": base,
         "halls": base & hall,
         "midnight": base & midnight,
+        "listed": base & hall & midnight,
         "private": base & private,
         "all": base & hall & midnight & private,
     }
@@ -120,7 +123,8 @@ def scenario_metrics(report: ReportInputs, halls: DataFrame, releases: DataFrame
     kept rows, and the scenarios are then stacked under a ``scenario`` scope.
     """
     flagged = ex.flag_rows(report.clean.where(F.col("cinema").isNotNull()),
-                           pair_flags(report.profile, report.sparse_max), halls, releases)
+                           pair_flags(report.profile, report.sparse_max, **report.cold_limits), halls, releases,
+                           high_occupancy=report.high_occupancy)
     keeps = {k: v for k, v in exclusion_keeps(flagged).items() if k in names}
     sums = pair_sums(flagged, (), keeps)
     stacked = None
@@ -141,5 +145,5 @@ def with_exclusions(report: ReportInputs, halls: DataFrame | None = None, releas
     if releases is not None:
         rows = ex.exclude_midnight_premieres(rows, releases)
     if private_bookings:
-        rows = ex.exclude_private_bookings(ex.with_occupancy_band(rows), report.cold).drop("occupancy_band")
+        rows = ex.exclude_private_bookings(ex.with_occupancy_band(rows, report.high_occupancy), report.cold).drop("occupancy_band")
     return rows

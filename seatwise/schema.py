@@ -59,6 +59,12 @@ EXCLUDED_HALLS = T.StructType([
     T.StructField("hall", T.StringType()),
 ])
 
+CINEMAS = T.StructType([
+    T.StructField("cinema", T.StringType()),
+    T.StructField("chain", T.StringType()),
+    T.StructField("city", T.StringType()),
+])
+
 # Headers of the daily CSV export, in the export's usual column order.
 CSV_HEADERS = {
     "cinema": "影院",

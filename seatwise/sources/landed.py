@@ -66,7 +66,16 @@ def current_files(raw: DataFrame, start, end) -> DataFrame:
     One row per file: the file date is parsed here once per file rather
     than once per landed row.
     """
-    return in_date_range(latest_deliveries(raw).withColumn("file_date", file_date_of("file_name")), start, end)
+    return in_date_range(with_file_date(latest_deliveries(raw)), start, end)
+
+
+def with_file_date(deliveries: DataFrame) -> DataFrame:
+    """Add each delivery's file date, as an aggregate of its one row.
+
+    A filter on a plain expression of ``file_name`` would follow that column
+    through later joins, and Spark would parse the name of every landed row.
+    """
+    return deliveries.groupBy(*deliveries.columns).agg(F.max(file_date_of("file_name")).alias("file_date"))
 
 
 def current_sessions(raw: DataFrame, start, end, keep_start_text: bool = False) -> DataFrame:

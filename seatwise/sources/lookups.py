@@ -22,3 +22,8 @@ def load_film_releases(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def load_excluded_halls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """(cinema, hall) pairs to leave out of the report."""
     return _read(spark, path, schema.EXCLUDED_HALLS, fmt)
+
+
+def load_cinemas(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """(cinema, chain, city); a cinema may have several rows."""
+    return _read(spark, path, schema.CINEMAS, fmt)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("screenings", "film_releases", "excluded_halls", "events")
+TABLES = ("screenings", "film_releases", "excluded_halls", "cinemas", "events")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -20,11 +20,19 @@ import pytest
 from pyspark.errors import PySparkException
 
 from seatwise.plans import jobs
+from seatwise.plans import comparison_sql as C
 from seatwise.plans import reference_sql as S
 from tests.compare import assert_same, duck
 
 # Job and the statement stating its rows.
 CASES = {
+    "ranking_stability": (jobs.ranking_stability, C.RANKING_STABILITY),
+    "missed_hall_swaps": (jobs.missed_hall_swaps, C.MISSED_HALL_SWAPS),
+    "report_settings_comparison": (jobs.report_settings_comparison, C.REPORT_SETTINGS_COMPARISON),
+    "previous_week_rule_backtest": (jobs.previous_week_rule_backtest, C.PREVIOUS_WEEK_RULE_BACKTEST),
+    "ranking_as_landed": (jobs.ranking_as_landed, C.RANKING_AS_LANDED),
+    "chain_ranking": (jobs.chain_ranking, C.CHAIN_RANKING),
+    "city_market_share": (jobs.city_market_share, C.CITY_MARKET_SHARE),
     "ingest_daily_files": (jobs.ingest_daily_files, S.INGEST_DAILY_FILES),
     "clean_screenings": (jobs.clean_screenings, S.CLEAN_SCREENINGS),
     "pair_profile": (jobs.pair_profile, S.PAIR_PROFILE),
@@ -113,7 +121,7 @@ def odd_titled(data_dir, tmp_path_factory):
     """The odd tables without open sessions that lack a film title."""
     source = os.path.join(data_dir, "odd")
     folder = str(tmp_path_factory.mktemp("odd-titled"))
-    for name in ("film_releases", "excluded_halls", "events"):
+    for name in ("film_releases", "excluded_halls", "cinemas", "events"):
         shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
     con = duck(source)
     con.execute(f"""COPY (SELECT * FROM screenings WHERE NOT (film IS NULL AND status = '开启'))
