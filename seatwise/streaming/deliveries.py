@@ -11,6 +11,7 @@ into partitions keyed by that delivery:
 * ``box_office``   its partial daily box office per (cinema, session_date)
 * ``pair_sums``    its partial per-(cinema, film) sums for the ranking
 * ``alerts``       an alert row when it landed late
+* ``totals``       the running sums per (cinema, film) after the batch
 * ``ranking``      a snapshot of the cinema ranking after the batch
 
 Writes use dynamic partition overwrite, so replaying a batch after a crash
@@ -19,6 +20,10 @@ checkpoint records which files were read.  A later delivery of a file does
 not delete anything: readers keep only partitions of the latest delivery of
 each file (from the ``deliveries`` index), which is what replaces the
 earlier rows.  Late deliveries are applied whatever their lateness.
+
+The ranking doesn't read the earlier deliveries again: a batch adds the sums of
+its deliveries to the running totals and takes back those of the deliveries
+that they replace.
 """
 
 from __future__ import annotations
@@ -33,12 +38,13 @@ from seatwise.operators.joins import sized_side
 from seatwise.operators.metrics import film_metrics
 from seatwise.operators.pairs import PAIR, kept_pairs, pair_sums
 from seatwise.operators.profiles import cinema_daily_box_office
-from seatwise.operators.ranking import cinema_ranking
+from seatwise.operators.ranking import cinema_ranking, materialize
 from seatwise.functions.times import file_date_of
 from seatwise.sources.landed import _as_date, typed_sessions
 
 OUTPUTS = ("clean", "quarantine", "box_office", "pair_sums", "alerts", "ranking")
 LATE_HOURS = 24.0
+RANKING = "cinema string, efficiency_loss double, benefit_loss double, efficiency_rank long, score double, snapshot int"
 
 
 def delivery_key() -> F.Column:
@@ -117,9 +123,40 @@ class DeliveryTables:
         sums = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
         return sums.select(*keys, *[F.col(c).cast(parts.schema[c].dataType).alias(c) for c in measures])
 
-    def ranking_now(self) -> DataFrame:
-        sums = self.current_partials("pair_sums", PAIR)
-        return cinema_ranking(film_metrics(kept_pairs(sums, "retained")))
+    def _change(self, index: DataFrame) -> DataFrame:
+        """What the batch's deliveries add to the sums per (cinema, film), less what they replace."""
+        files = sized_side(index.select("file_name").distinct())
+        own = index.select("delivery", F.lit(True).alias("_new"))
+        landed_at = lambda new: F.max(F.when(F.coalesce("_new", F.lit(False)) == new, F.col("landed_at")))
+        seen = (self.read("deliveries").join(files, "file_name", "left_semi").join(sized_side(own), "delivery", "left")
+                .groupBy("file_name").agg(landed_at(True).alias("now"), landed_at(False).alias("before")))
+        seen = seen.where("before is null or now > before")
+        signed = seen.select("file_name", F.explode(F.array(F.struct(F.col("now").alias("landed_at"), F.lit(1).alias("sign")),
+                                                            F.struct(F.col("before").alias("landed_at"), F.lit(-1).alias("sign")))).alias("d"))
+        signed = signed.select("file_name", "d.*").where("landed_at is not null").withColumn("delivery", delivery_key()).select("delivery", "sign")
+        sums = self.read("pair_sums").join(sized_side(signed), "delivery")
+        return sums.select(*PAIR, *[(F.col(c) * F.col("sign")).alias(c) for c in sums.columns if c not in (*PAIR, "delivery", "sign")])
+
+    def _refresh_totals(self, index: DataFrame, batch_id: int) -> DataFrame:
+        """Bring the running sums up to date and return them.
+
+        Two versions are kept in turn, so that a batch that is run again starts
+        from the one before it.
+        """
+        struct = self._schemas()["pair_sums"]
+        versions = self.spark.read.schema(T.StructType([*struct.fields, T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())])).parquet(self.path("totals"))
+        last = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        if last is None:
+            totals = self.current_partials("pair_sums", PAIR)
+        else:
+            both = versions.where(F.col("batch") == last).drop("batch", "slot").unionByName(self._change(index))
+            totals = both.groupBy(*PAIR).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in struct.fields if f.name not in PAIR])
+        totals = materialize(totals.where("session_count <> 0"))
+        # An empty version is kept as a row without a cinema.
+        mark = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+        (totals.unionByName(mark).withColumns({"batch": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(self.path("totals")))
+        return totals
 
     # Writing ------------------------------------------------------------
 
@@ -128,6 +165,10 @@ class DeliveryTables:
         for name, struct in self._schemas().items():
             empty = self.spark.createDataFrame([], struct).withColumn("delivery", F.lit(None).cast("string"))
             empty.write.mode("ignore").partitionBy("delivery").parquet(self.path(name))
+        sums = self.spark.createDataFrame([], self._schemas()["pair_sums"])
+        sums.withColumns({"batch": F.lit(0).cast("long"), "slot": F.lit(0)}).write.mode("ignore").partitionBy("slot").parquet(self.path("totals"))
+        ranking = cinema_ranking(film_metrics(kept_pairs(sums, "retained"))).withColumn("snapshot", F.lit(0))
+        ranking.write.mode("ignore").partitionBy("snapshot").parquet(self.path("ranking"))
 
     def _write(self, df: DataFrame, name: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -157,7 +198,8 @@ class DeliveryTables:
                             .select("file_name", "landed_at", "file_date", "hours_late", "rows", "redelivery",
                                     "delivery"), "alerts")
             if "ranking" in self.outputs:
-                snapshot = self.ranking_now().withColumn("snapshot", F.lit(batch_id or 0))
+                totals = self._refresh_totals(index, batch_id or 0)
+                snapshot = cinema_ranking(film_metrics(kept_pairs(totals, "retained"))).withColumn("snapshot", F.lit(batch_id or 0))
                 (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("snapshot").parquet(self.path("ranking")))
         finally:
@@ -223,6 +265,6 @@ class DeliveryTables:
 
     def ranking_table(self) -> DataFrame:
         """The ranking after the last batch; earlier snapshots stay readable meanwhile."""
-        snapshots = self.spark.read.parquet(self.path("ranking"))
+        snapshots = self.spark.read.schema(RANKING).parquet(self.path("ranking"))
         last = snapshots.agg(F.max("snapshot")).first()[0]
         return snapshots.where(F.col("snapshot") == F.lit(last)).drop("snapshot")
