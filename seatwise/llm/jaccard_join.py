@@ -177,7 +177,7 @@ def _marks_by_piece(width: int, percent: int, common, pieces: int):
                     marks.append(signatures(values, percent, common.value))
                     keys.append(key)
                     held += len(marks[-1])
-                if held > 4 * BLOCK:
+                if held > BLOCK:
                     yield from pack(marks, keys)
                     marks, keys, held = [], [], 0
                 if len(seen) > BLOCK:
@@ -401,7 +401,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sets = materialize(texts.mapInArrow(_read_sets(width), "doc_id long, set_key long, n_shingles long"), "sets")
-    pieces = int(sets.agg(F.sum("n_shingles")).first()[0] or 0) // (4 * BLOCK) + 1
+    pieces = int(sets.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * BLOCK) + 1
     common = spark.sparkContext.broadcast(common_shingles(texts, width))
     marks = texts.select("text").mapInArrow(_marks_by_piece(width, percent, common, pieces), "piece long, marks binary, sets binary, counts binary, links binary")
     candidates = (marks.groupBy("piece").applyInArrow(_links_of_piece, "a long, b long, shared long")
