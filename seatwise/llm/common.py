@@ -7,6 +7,7 @@ of a loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from seatwise.session import fresh_folder
 
-MAX_SLICE_BYTES = 1 << 20
+MAX_SLICE_BYTES = 1 << 19
 
 # ASCII white space, and lower-casing of A-Z alone.
 SPACE = np.zeros(256, bool)
@@ -46,6 +47,17 @@ def ascii_lower(column):
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps its Python workers for later tasks, and they would hold it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(column: pa.Array, max_bytes: int = MAX_SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a string column into runs of whole texts of about ``max_bytes``.
 
@@ -64,6 +76,7 @@ def text_slices(column: pa.Array, max_bytes: int = MAX_SLICE_BYTES) -> Iterator[
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + max_bytes, "right")) - 1)
         yield lo, hi, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
         lo = hi
+    release_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
