@@ -2,8 +2,9 @@
 
 One classifier sees what a text says (its letters, words and repeats), the
 other sees the page around it (source, language, length and layout). In each
-round, either one labels the documents it is sure of for the other. Both are
-then calibrated on labels they haven't seen, and their evidence is added up.
+round, either one labels, among all documents without a given label, those it is
+sure of for the other. Both are calibrated on labels they haven't seen, and their
+evidence is added up.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from seatwise.llm.common import text_slices, word_bounds, word_hashes
+from seatwise.llm.common import materialize, text_slices, word_bounds, word_hashes
 
 CONTENT, PAGE = 12, 5
+VIEWS = slice(0, CONTENT), slice(CONTENT, CONTENT + PAGE)
 GROUPS = 64
 BINS = 12
 
@@ -68,15 +70,27 @@ class View:
     def raw(self, bins: np.ndarray) -> np.ndarray:
         return self.base + self.weights[np.arange(bins.shape[1]), bins].sum(axis=1)
 
-    def fit(self, bins: np.ndarray, labels: np.ndarray, steps: int = 300) -> None:
-        self.weights[:] = 0
+    def fit(self, bins: np.ndarray, labels: np.ndarray, taught: np.ndarray, steps: int = 300) -> None:
+        """Fit to labelled rows, starting from what the other view taught.
+
+        ``taught`` counts, by measure, bin and label, the documents that the
+        other view is sure of. Their evidence, scaled to suit the labelled rows,
+        is what the weights are drawn to, so it decides where labels are few.
+        """
+        totals = taught.sum(axis=1, keepdims=True)
+        shares = np.log((taught + 1) / (totals + GROUPS))
+        self.weights = (shares[..., 1] - shares[..., 0]) * (totals.min(axis=2) > 0)
         self.base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        if self.weights.any():
+            self.calibrate(bins, labels)
+            self.weights, self.base = self.weights * self.scale, self.base * self.scale + self.shift
+        drawn_to = self.weights.copy()
         rate = 2.0 / bins.shape[1]
         often = np.stack([np.bincount(b, minlength=GROUPS) for b in bins.T]) + 5.0
         for _ in range(steps):
             error = labels - 1 / (1 + np.exp(-self.raw(bins)))
             for i, b in enumerate(bins.T):
-                self.weights[i] += rate * 4 * (np.bincount(b, error, GROUPS) - 0.25 * self.weights[i]) / often[i]
+                self.weights[i] += rate * 4 * (np.bincount(b, error, GROUPS) - 0.25 * (self.weights[i] - drawn_to[i])) / often[i]
 
     def calibrate(self, bins: np.ndarray, labels: np.ndarray) -> None:
         """Fit scale and shift so that the scores are log odds."""
@@ -94,29 +108,37 @@ class View:
 class QualityModel:
     """Two views that teach each other, and their sum.
 
-    ``labels`` is 1 (good), 0 (bad) or -1 (not labelled). Without both labels
-    every document counts as good.
+    ``labels`` is 1 (good) or 0 (bad). Without both labels every document counts
+    as good.
     """
 
-    def __init__(self, content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = 5, sure: float = 3.0):
+    def __init__(self, content: np.ndarray, page: np.ndarray, labels: np.ndarray):
+        order = np.random.default_rng(0).permutation(len(labels))
+        self.test, self.train = order[::4], np.setdiff1d(order, order[::4])
         self.views: tuple[View, View] | None = None
-        known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
-        test, train, pool = known[::4], np.setdiff1d(known, known[::4]), np.flatnonzero(labels < 0)
-        if len(set(labels[train].tolist())) < 2 or len(set(labels[test].tolist())) < 2:
-            return
-        self.views = View(content), View(page)
-        bins = [view.bins(m) for view, m in zip(self.views, (content, page))]
-        taught = [labels.copy(), labels.copy()]
-        for _ in range(rounds):
-            for i, view in enumerate(self.views):
-                rows = np.concatenate([train, pool[taught[i][pool] >= 0]])
-                view.fit(bins[i][rows], taught[i][rows])
-                view.calibrate(bins[i][test], labels[test])
-            for i, view in enumerate(self.views):
-                odds = view.log_odds(bins[i][pool])
-                taught[1 - i][pool] = np.where(odds > sure, 1, np.where(odds < -sure, 0, -1))
-        share = labels[test].mean()
-        self.prior = float(np.log(share / (1 - share)))
+        if len(set(labels[self.train].tolist())) == len(set(labels[self.test].tolist())) == 2:
+            self.views = View(content), View(page)
+            share = labels[self.test].mean()
+            self.prior = float(np.log(share / (1 - share)))
+
+    def bins(self, content: np.ndarray, page: np.ndarray) -> np.ndarray:
+        """The bins of all measures, those of the content first."""
+        return np.concatenate([view.bins(m) for view, m in zip(self.views, (content, page))], axis=1).astype(np.uint8)
+
+    def fit(self, bins: np.ndarray, labels: np.ndarray, taught: np.ndarray) -> None:
+        """Fit both views to three quarters of the labelled rows, and calibrate them on the others."""
+        for view, columns in zip(self.views, VIEWS):
+            view.fit(bins[self.train, columns], labels[self.train], taught[columns])
+            view.calibrate(bins[self.test, columns], labels[self.test])
+
+    def teach(self, bins: np.ndarray, sure: float) -> np.ndarray:
+        """How often each bin goes with each label that the other view is sure of: by measure, bin and label."""
+        odds = [view.log_odds(bins[:, columns]) for view, columns in zip(self.views, VIEWS)]
+        counts = np.zeros((CONTENT + PAGE, GROUPS, 2), np.int64)
+        for columns, other in zip(VIEWS, reversed(odds)):
+            for label, rows in enumerate((other < -sure, other > sure)):
+                counts[columns, :, label] = [np.bincount(column, minlength=GROUPS) for column in bins[rows, columns].T]
+        return counts
 
     def score(self, content: np.ndarray, page: np.ndarray) -> np.ndarray:
         """For each document the chance of being good by content, by page and by both."""
@@ -138,10 +160,13 @@ def _columns(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).cast("string").alias(c) for c in ("text", "source", "lang")))
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, pool: int = 6000) -> QualityModel:
-    """Learn from at most ``labelled`` labelled and ``pool`` other documents, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, rounds: int = 5, sure: float = 3.0) -> QualityModel:
+    """Learn from at most ``labelled`` labelled documents, chosen by a hash of their id, and from all others.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other rows are left out).
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other rows are left
+    out). After each round but the last, both views label every other document
+    whose log odds they put beyond ``sure``. The labels come back as counts by
+    measure and bin, a table of fixed size.
     """
     def measure(batches):
         for batch in batches:
@@ -150,15 +175,51 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, pool: int =
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), batch.column(4).slice(lo, hi - lo), pa.array(list(rows), pa.list_(pa.float64()))],
                                                  ["doc_id", "quality", "measures"])
 
-    order = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    chosen = known.orderBy(order, "doc_id").limit(labelled)
-    others = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).orderBy(F.desc(order), "doc_id").limit(pool)
-    chosen = chosen.union(others.join(F.broadcast(chosen), "doc_id", "left_anti").select("doc_id", F.lit(-1)))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
     rows = _columns(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(measure, "doc_id long, quality int, measures array<double>").toArrow()
     rows = rows.take(pa.array(np.argsort(rows["doc_id"].to_numpy(), kind="stable")))
     table = np.array(rows["measures"].to_pylist(), float).reshape(-1, CONTENT + PAGE)
-    return QualityModel(table[:, :CONTENT], table[:, CONTENT:], rows["quality"].to_numpy().astype(np.int64))
+    given = rows["quality"].to_numpy().astype(np.int64)
+    model = QualityModel(table[:, :CONTENT], table[:, CONTENT:], given)
+    if model.views is None:
+        return model
+    bins, taught = model.bins(table[:, :CONTENT], table[:, CONTENT:]), np.zeros((CONTENT + PAGE, GROUPS, 2), np.int64)
+    others = materialize(_binned(_columns(docs).join(F.broadcast(chosen), "doc_id", "left_anti"), model), "page-measures")
+    for _ in range(rounds - 1):
+        model.fit(bins, given, taught)
+        taught = _taught(others, model, sure)
+    model.fit(bins, given, taught)
+    return model
+
+
+def _binned(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The bins of each document's measures, a byte each."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def read(batches):
+        for batch in batches:
+            for _, _, content, page in _measured(batch):
+                yield pa.RecordBatch.from_pydict({"bins": pa.array([row.tobytes() for row in shared.value.bins(content, page)], pa.binary())})
+
+    return docs.mapInArrow(read, "bins binary")
+
+
+def _taught(others: DataFrame, model: QualityModel, sure: float) -> np.ndarray:
+    """``QualityModel.teach`` summed over all of ``others``."""
+    shared = others.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches):
+        counts = np.zeros((CONTENT + PAGE, GROUPS, 2), np.int64)
+        for batch in batches:
+            counts += shared.value.teach(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, CONTENT + PAGE), sure)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "times": counts.ravel()[cells]})
+
+    taught = np.zeros((CONTENT + PAGE, GROUPS, 2), np.int64)
+    for cell, times in others.mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times")).collect():
+        taught.ravel()[cell] = times
+    return taught
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

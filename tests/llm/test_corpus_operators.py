@@ -294,7 +294,7 @@ def test_toxicity_on_held_out_documents(spark):
 
 def test_quality_on_held_out_documents(spark):
     docs, labels = labelled(spark, lambda rng, text: "!! ".join(text).upper())
-    model = quality.train(docs, labels.where("doc_id < 300"), pool=100)
+    model = quality.train(docs, labels.where("doc_id < 300"), labelled=100)
     scores = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
     assert all((scores[i] < 0.5) == (i % 4 == 0) for i in range(300, 400)) and len(scores) == 402
     assert quality.keep_good(docs, model).columns == docs.columns
