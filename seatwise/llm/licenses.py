@@ -11,6 +11,7 @@ directory that holds a licence file.
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, functions as F
@@ -53,6 +54,13 @@ See the License for the specific language governing permissions and limitations
 If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
 ]
 TEXTS = Path(__file__).parent / "licence_texts"
+# Licences whose texts aren't kept here. They are compared with the text of a near relative under their own name:
+# licence, relative, the relative's name in its text, their own name there, and words that only they have.
+RELATIVES = [
+    ("AGPL-3.0", "GPL-3.0", "General Public License", "Affero General Public License", "remote network interaction through a computer network server"),
+    ("CC-BY-4.0", "CC-BY-SA-4.0", "-ShareAlike", "", ""),
+    ("CC-BY-NC-4.0", "CC-BY-SA-4.0", "-ShareAlike", "-NonCommercial", "NonCommercial purposes only, not commercial advantage or monetary compensation"),
+]
 NOTICE = r"licen[sc]e|copyright|public domain|spdx-"
 LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|notice)([.-][a-z0-9.-]*)?\z"
 
@@ -83,7 +91,15 @@ def match_notices(notices: DataFrame, templates: list[tuple[str, str]], least: f
 
 def full_texts() -> list[tuple[str, str]]:
     """Licence texts and standard headers, by SPDX licence identifier."""
-    return HEADERS + [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    kept = {path.stem: path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+    like = [(licence, without_share_alike(kept[relative].replace(name, own).replace(name.upper(), own.upper())) + words)
+            for licence, relative, name, own, words in RELATIVES]
+    return HEADERS + list(kept.items()) + like
+
+
+def without_share_alike(text: str) -> str:
+    """``text`` without the paragraphs on sharing alike."""
+    return "\n\n".join(part for part in text.split("\n\n") if not re.search("ShareAlike|BY-SA|Adapter's License You apply", part))
 
 
 def match_texts(texts: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
