@@ -80,3 +80,14 @@ shares AS (SELECT *, {R(DIV('seats', 'sum(seats) OVER w'), 6)} AS seat_share, {R
            FROM totals WINDOW w AS (PARTITION BY city))
 SELECT city, cinema, seats, admissions, revenue, seat_share, admission_share, revenue_share, {R(DIV('admission_share', 'seat_share'), 6)} AS draw_index,
        revenue_rank FROM shares"""
+
+UNLISTED_FORMAT_TAGS = CHAIN + """,
+titles AS (SELECT DISTINCT film, regexp_extract(film, '(（[^（）()]+）|\\([^（）()]+\\))$', 1) AS tag FROM clean),
+split AS (SELECT t.film, t.tag, m.film AS main FROM titles t JOIN titles m ON t.film = m.film || t.tag WHERE t.tag <> ''),
+counted AS (SELECT s.*, c.cinema, p.session_count IS NOT NULL AS sparse,
+       (SELECT count(*) FROM clean o WHERE o.cinema = c.cinema AND o.film IN (s.film, s.main)) AS together
+  FROM clean c JOIN split s ON s.film = c.film
+  LEFT JOIN profile p ON p.cinema = c.cinema AND p.film = c.film AND p.session_count <= 2)
+SELECT tag, count(DISTINCT film) AS films, count(*) AS sessions, count(*) FILTER (sparse) AS sparse_sessions,
+       count(*) FILTER (sparse AND together > 2) AS lost_sessions
+FROM counted GROUP BY tag"""

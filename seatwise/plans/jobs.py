@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise import schema
 from seatwise.functions.titles import FORMAT_TAGS
-from seatwise.operators import approx, audit, exclusions as ex, groups, profiles, quality, swaps
+from seatwise.operators import approx, audit, draw, exclusions as ex, groups, profiles, quality, summaries, swaps, tags
 from seatwise.operators.cleaning import clean_sessions
 from seatwise.operators.pairs import pair_flags
 from seatwise.plans import comparisons, scoped
@@ -22,7 +22,7 @@ from seatwise.functions.times import range_label
 from seatwise.operators.ranking import cinema_ranking as rank_cinemas, loss_bounds as bounds_of, materialize
 from seatwise.plans.output import read_table, report_folder, write_table
 from seatwise.plans.report import ReportInputs, metrics_from_rows, with_exclusions
-from seatwise.session import configure, output_root
+from seatwise.session import configure, fresh_folder, output_root
 from seatwise.sources import landed
 from seatwise.sources.daily_csv import read_daily_csv
 from seatwise.sources.lookups import load_cinemas, load_excluded_halls, load_film_releases
@@ -439,6 +439,23 @@ def missed_hall_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return swaps.missed_hall_swaps(report(spark, tables_dir).clean)
 
 
+def date_range_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cinema's figures for every range of whole weeks, from stored daily summaries alone."""
+    clean, path = report(spark, tables_dir).clean, fresh_folder(spark, "daily-summaries")
+    summaries.write_daily_summaries(clean, path, START, END)
+    return summaries.summarize_ranges(spark.read.parquet(path), summaries.whole_weeks(START, END))
+
+
+def film_draw_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The draw of each film, and what cinemas and start hours add to it."""
+    return draw.film_draw_index(report(spark, tables_dir).retained)
+
+
+def unlisted_format_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format tags that the title rule misses, and the sessions lost by them."""
+    return tags.unlisted_format_tags(report(spark, tables_dir).clean)
+
+
 def chain_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking rolled up to the owning chains."""
     return groups.chain_ranking(report(spark, tables_dir).metrics, load_cinemas(spark, f"{tables_dir}/cinemas.parquet"))

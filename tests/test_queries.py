@@ -33,6 +33,7 @@ CASES = {
     "ranking_as_landed": (jobs.ranking_as_landed, C.RANKING_AS_LANDED),
     "chain_ranking": (jobs.chain_ranking, C.CHAIN_RANKING),
     "city_market_share": (jobs.city_market_share, C.CITY_MARKET_SHARE),
+    "unlisted_format_tags": (jobs.unlisted_format_tags, C.UNLISTED_FORMAT_TAGS),
     "ingest_daily_files": (jobs.ingest_daily_files, S.INGEST_DAILY_FILES),
     "clean_screenings": (jobs.clean_screenings, S.CLEAN_SCREENINGS),
     "pair_profile": (jobs.pair_profile, S.PAIR_PROFILE),
@@ -95,7 +96,7 @@ CASES = {
 
 # The whole set runs on the odd tables; the smallest scale repeats the core
 # chain and a sample of the derived reports, which share its plans.
-SMALLEST = ["clean_screenings", "pair_profile", "film_metrics", "cinema_ranking",
+SMALLEST = ["unlisted_format_tags", "clean_screenings", "pair_profile", "film_metrics", "cinema_ranking",
             "seat_match_report_with_exclusions", "exclusion_audit", "stage_counts",
             "validate_screenings", "redelivery_diff", "format_tag_mix",
             "rolling_seven_day_ranking", "sparse_threshold_sweep", "exclusion_sensitivity"]
