@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise import schema
 from seatwise.functions.titles import FORMAT_TAGS
-from seatwise.operators import approx, audit, draw, exclusions as ex, groups, profiles, quality, summaries, swaps, tags
+from seatwise.operators import (approx, audit, demand, draw, exclusions as ex, groups, profiles, quality, summaries, swaps, tags,
+                                timetable)
 from seatwise.operators.cleaning import clean_sessions
 from seatwise.operators.pairs import pair_flags
 from seatwise.plans import comparisons, scoped
@@ -451,6 +452,16 @@ def film_draw_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return draw.film_draw_index(report(spark, tables_dir).retained)
 
 
+def demand_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film that each screening slot should show so that seats follow admissions."""
+    return timetable.demand_timetable(report(spark, tables_dir).retained)
+
+
+def next_week_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's share of its cinema's admissions in the last week, forecast from the weeks before."""
+    return demand.forecast_shares(report(spark, tables_dir).clean, film_releases(spark, tables_dir), END - dt.timedelta(days=6))
+
+
 def unlisted_format_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Format tags that the title rule misses, and the sessions lost by them."""
     return tags.unlisted_format_tags(report(spark, tables_dir).clean)
