@@ -252,8 +252,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, edits: int,
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with the lines that ``repeated`` (see ``repeated_lines``) names taken out of the texts."""
-    dropped = repeated.where("size(dropped) > 0").select(F.col("doc_id").alias("_id"), "dropped").dropDuplicates(["_id"])
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept)
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left").withColumn("text", text).select(docs.columns)
+    """``docs`` with the lines that ``repeated`` (see ``repeated_lines``) names taken out of the texts.
+
+    Keeps the columns of ``docs``, whatever their names. Rows without a doc_id stay as they are.
+    """
+    dropped = repeated.where("size(dropped) > 0").select(F.col("doc_id").alias("id"), "dropped").dropDuplicates(["id"])
+    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(dropped, F.col("doc_id") == F.col("id"), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(kept)
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

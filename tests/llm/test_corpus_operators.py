@@ -216,6 +216,15 @@ def test_repeated_lines(spark):
     assert left[1] == "" and left[4] == f"{line} but much longer" and left[2] is None
 
 
+def test_dropped_lines_leave_other_columns(spark):
+    docs = spark.createDataFrame([(1, "a line of some twenty bytes\nx", 5), (2, "a line of some twenty bytes\ny", 6), (None, None, 7)], "doc_id long, text string, n int")
+    docs = docs.selectExpr("n as dropped", "n as _id", "text", "n as row", "doc_id", "n as id")
+    left = line_dedup.drop_lines(docs, line_dedup.repeated_lines(docs.where("doc_id is not null")))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == [
+        (5, 5, "a line of some twenty bytes\nx", 5, 1, 5), (6, 6, "y", 6, 2, 6), (7, 7, None, 7, None, 7)]
+
+
 def test_lines_of_equal_length_meet_under_very_common_keys(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "HOT_KEY", 4)
     # Made-up lines of three parts of equal size, so that every part stands in many lines; last parts are alike in pairs.
