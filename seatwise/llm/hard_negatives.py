@@ -81,7 +81,8 @@ def _meet(anchors: DataFrame, vectors: DataFrame, width: int, limit: int, choose
     """Score all anchors against all vectors in blocks, and keep what ``choose`` picks in each."""
     blocks = anchors.count() // ANCHORS + 1
     pieces = vectors.count() // CANDIDATES + 1
-    deal = lambda side, own, n, other, m: (side.withColumn(own, F.pmod(F.xxhash64("vec_id", "label"), F.lit(n)))
+    # Both numbers have one type on either side: Spark sends equal numbers of different types to different tasks.
+    deal = lambda side, own, n, other, m: (side.withColumn(own, F.pmod(F.xxhash64("vec_id", "label"), F.lit(n)).cast("int"))
                                            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)))).toDF(*side.columns, own, other))
     names = pa.Table.from_batches([], pa.schema([(f.split()[0], pa.int64()) for f in schema.split(", ")]))
 
@@ -159,8 +160,9 @@ def hard_negatives(vectors: DataFrame, is_anchor, positives: int = 5, negatives:
             rows = np.array([i for i, own in enumerate(pairs) if len(own) > place], np.int64)
             chosen = [pairs[i][place] for i in rows]
             score, positive = (np.array([p[name] for p in chosen], np.int64) for name in ("positive_score", "positive_id"))
-            # Whole numbers between the two limits.
-            low, high = -(-least_percent * score // 100), most_percent * score // 100
+            # Whole numbers between the two limits; hundreds apart from the rest, as a product with the score may not fit 64 bits.
+            hundreds, rest = np.divmod(score, 100)
+            low, high = least_percent * hundreds - (-least_percent * rest // 100), most_percent * hundreds + most_percent * rest // 100
             part = scores[rows]
             for own, at in best(part, differs[rows] & (part >= low[:, None]) & (part <= high[:, None]), negatives):
                 out.append(np.stack([anchor[rows[own]], positive[own], other[at], score[own], part[own, at]]))

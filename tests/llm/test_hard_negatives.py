@@ -39,6 +39,28 @@ def test_equals_a_plain_ranking(spark, monkeypatch, anchors, candidates):
     assert sorted(tuple(r) for r in found.collect()) == plain(rows, lambda i: i % 5 == 0)
 
 
+def test_blocks_meet_however_many_tasks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ANCHORS", 7)
+    monkeypatch.setattr(hard_negatives, "CANDIDATES", 20)
+    rng = random.Random(9)
+    rows = [(i, i % 3, [rng.uniform(-1, 1) for _ in range(6)], "x") for i in range(160)]
+    rows = [(i, label, np.float32(vector).tolist(), text) for i, label, vector, text in rows]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = hard_negatives.hard_negatives(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 5 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(tuple(r) for r in found) == plain(rows, lambda i: i % 5 == 0)
+
+
+def test_scores_near_the_limit_of_64_bits(spark):
+    rng = random.Random(8)
+    rows = [(i, i % 3, [rng.choice([1.0, 1.5, 2.0]) * 2.0 ** 21 for _ in range(6)], "x") for i in range(40)]
+    found = hard_negatives.hard_negatives(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 5 == 0)
+    expected = plain(rows, lambda i: i % 5 == 0)
+    assert max(row[4] for row in expected) > 2 ** 60 and sorted(tuple(r) for r in found.collect()) == expected
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert hard_negatives.hard_negatives(empty, F.col("vec_id") % 5 == 0).collect() == []
