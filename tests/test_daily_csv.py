@@ -55,3 +55,9 @@ def test_rows_that_do_not_count_may_lack_values(spark, tmp_path):
     write(tmp_path / "in", "f", "20250602", HEADER, *[session() for _ in range(3)], session(seats="--", status="关闭"))
     paths = jobs.run_csv_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert [r.cinema for r in spark.read.parquet(paths["cinema_ranking"]).collect()] == ["A"]
+
+
+def test_untitled_sessions_without_a_status_do_not_stop_the_report(spark, tmp_path):
+    write(tmp_path / "in", "f", "20250602", HEADER, *[session() for _ in range(3)], session(film="", status=""), session(seats="", start="2025-06-02 04:00:00"))
+    paths = jobs.run_csv_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert spark.read.parquet(paths["retained_sessions"]).count() == 3
