@@ -21,6 +21,8 @@ from seatwise.plans.report import ReportInputs, scenario_metrics
 from seatwise.plans.scoped import ranking_from_sums
 from seatwise.sources.landed import in_date_range, typed_sessions, with_file_date
 
+ROWS_PER_TASK = 50_000  # landed rows whose sums one task repeats for every evening
+
 
 def _measures(sums: DataFrame, *keys: str) -> list[str]:
     return [c for c in sums.columns if c not in (*keys, *PAIR)]
@@ -118,6 +120,8 @@ def ranking_as_landed(raw: DataFrame, start, end) -> DataFrame:
     types = {c: sums.schema[c].dataType for c in measures}
     days = F.array(*[F.lit(d) for d in evenings]).cast("array<date>")
     within = F.filter(days, lambda d: (d >= F.col("landed_on")) & (F.col("next_on").isNull() | (d < F.col("next_on"))))
+    # A cinema's sums meet before they are repeated per evening; all later steps per cinema then need no further shuffle.
+    sums = sums.repartition(raw.count() // ROWS_PER_TASK + 1, "cinema")
     standing = (sums.select(F.explode(within).alias("evening"), *PAIR, *measures).groupBy("evening", *PAIR)
                 .agg(*[F.sum(c).cast(types[c]).alias(c) for c in measures]).withColumnRenamed("evening", "landed_on"))
     ranked = ranking_from_sums(standing, ("landed_on",))
