@@ -49,9 +49,11 @@ def rolling_ranking(clean: DataFrame, first_end: dt.date, last_end: dt.date, day
     Rows are summed per (day, cinema, film) first; each daily partial is
     then added to the windows that contain its day, and the windows are
     ranked independently.  All sums are additive, so this is exact.
+    The partials are dealt out by cinema before that, and all sums up to the
+    losses are taken where they then lie, so the copies per window never move.
     """
     in_reach = F.col("file_date").between(F.lit(first_end - dt.timedelta(days=days - 1)), F.lit(last_end))
-    daily = pair_sums(clean.where(in_reach), ("file_date",))
+    daily = pair_sums(clean.where(in_reach), ("file_date",)).repartition("cinema")
     ends = F.sequence(F.greatest("file_date", F.lit(first_end)), F.least(F.date_add("file_date", days - 1),
                                                                          F.lit(last_end)))
     measures = [c for c in daily.columns if c not in ("file_date", *PAIR)]

@@ -2,6 +2,7 @@
 
 import re
 
+from seatwise.plans import scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
 from tests.builders import expand, screenings
@@ -24,3 +25,10 @@ def test_sparse_pairs_are_dropped_without_a_list_of_them(spark):
     assert "LeftAnti" not in plan_text(retained)
     assert len(_moved(retained)) == 1
     assert sorted((r.cinema or "", r.film) for r in retained.collect()) == [("", "Y")] + [("A", "X")] * 3
+
+
+def test_copies_per_window_do_not_move(spark, monkeypatch):
+    monkeypatch.setattr(scoped, "ranking_from_sums", lambda sums, scope: sums)
+    windows = scoped.rolling_ranking(_report(spark).clean, START, END)
+    assert windows.where("cinema = 'A' and film = 'X' and session_count = 3").count() == 7
+    assert not [columns for columns in _moved(windows) if "window_end" in columns]
