@@ -2,10 +2,12 @@
 
 import re
 
+from seatwise.operators import quality
 from seatwise.plans import scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
-from tests.builders import expand, screenings
+from seatwise.sources.landed import current_sessions
+from tests.builders import expand, row, screenings
 from tests.plans import plan_text
 
 SPEC = [("A", "X", 3, 100, 50, 900), ("A", "Y", 2, 100, 50, 900), (None, "Y", 1, 100, 50, 900)]
@@ -32,3 +34,10 @@ def test_copies_per_window_do_not_move(spark, monkeypatch):
     windows = scoped.rolling_ranking(_report(spark).clean, START, END)
     assert windows.where("cinema = 'A' and film = 'X' and session_count = 3").count() == 7
     assert not [columns for columns in _moved(windows) if "window_end" in columns]
+
+
+def test_only_repeated_rows_are_compared_in_full(spark):
+    rows = [row(code="S1"), row(code="S1"), row(code="S2"), row(cinema=None), row(cinema=None), row(cinema=None)]
+    repeated = quality.duplicate_rows(current_sessions(screenings(spark, rows), START, END))
+    assert sorted((r.cinema or "", r.copies) for r in repeated.collect()) == [("", 3), ("A", 2)]
+    assert "LeftSemi" in plan_text(repeated)
