@@ -8,8 +8,14 @@ from seatwise.operators.profiles import with_grand_totals
 
 
 def distinct_films_per_cinema(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct films per cinema."""
-    return (clean.where(F.col("cinema").isNotNull()).groupBy("cinema")
+    """HyperLogLog++ estimate of distinct films per cinema.
+
+    A sketch takes about 13 kB.  The films are dealt out by cinema first, so that
+    a task holds the sketches of its own cinemas, not one of every cinema.  Each
+    film goes there once, however many sessions a cinema has.
+    """
+    films = clean.where(F.col("cinema").isNotNull()).select("cinema", "film").distinct()
+    return (films.repartition("cinema").groupBy("cinema")
             .agg(F.approx_count_distinct("film", rsd).cast("long").alias("films_estimate")))
 
 

@@ -2,7 +2,7 @@
 
 import re
 
-from seatwise.operators import quality
+from seatwise.operators import approx, quality
 from seatwise.plans import scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
@@ -36,6 +36,12 @@ def test_copies_per_window_do_not_move(spark, monkeypatch):
     assert not [columns for columns in _moved(windows) if "window_end" in columns]
 
 
+def test_sketches_do_not_move(spark):
+    films = approx.distinct_films_per_cinema(_report(spark).clean)
+    assert [tuple(r) for r in films.collect()] == [("A", 2)]
+    assert not [columns for columns in _moved(films) if "MS[" in columns]
+
+
 def test_only_repeated_rows_are_compared_in_full(spark):
     rows = [row(code="S1"), row(code="S1"), row(code="S2"), row(cinema=None), row(cinema=None), row(cinema=None)]
     repeated = quality.duplicate_rows(current_sessions(screenings(spark, rows), START, END))
