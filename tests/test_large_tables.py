@@ -2,8 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from seatwise.operators import approx, quality
-from seatwise.plans import scoped
+from seatwise.plans import learning, scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
 from seatwise.sources.landed import current_sessions
@@ -47,3 +49,11 @@ def test_only_repeated_rows_are_compared_in_full(spark):
     repeated = quality.duplicate_rows(current_sessions(screenings(spark, rows), START, END))
     assert sorted((r.cinema or "", r.copies) for r in repeated.collect()) == [("", 3), ("A", 2)]
     assert "LeftSemi" in plan_text(repeated)
+
+
+def test_block_bookings_keep_only_what_they_use(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(learning, "materialize", lambda df: kept.append(df.columns) or df)
+    retained = _report(spark).retained.withColumn("format", F.lit("none"))
+    assert learning.block_bookings(retained).count() == 0
+    assert not {"file_name", "landed_at", "occupancy_text", "revenue"} & set(kept[0])
