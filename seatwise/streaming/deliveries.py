@@ -185,7 +185,8 @@ class DeliveryTables:
             if {"clean", "box_office", "pair_sums", "ranking"} & set(self.outputs):
                 clean = clean_sessions(rows)
                 if "clean" in self.outputs:
-                    self._write(clean, "clean")
+                    # Few deliveries to a task: each sorts its rows by delivery to write them.
+                    self._write(clean.hint("rebalance", "delivery"), "clean")
                 if "box_office" in self.outputs:
                     self._write(cinema_daily_box_office(clean, ("delivery",)), "box_office")
                 if "pair_sums" in self.outputs or "ranking" in self.outputs:

@@ -45,3 +45,11 @@ def test_a_batch_that_is_run_again_changes_nothing(spark, tmp_path):
     for number in (0, 1, 1, 2, 3, 4, 4):
         tables.apply(screenings(spark, DELIVERIES[number]), number)
     assert sorted(tables.ranking_table().collect()) == ranking_of(spark, DELIVERIES)
+
+
+def test_the_sessions_of_a_delivery_are_written_together(spark, tmp_path):
+    tables = DeliveryTables(spark, str(tmp_path), START, END, outputs=("clean",))
+    tables.create()
+    tables.apply(screenings(spark, DELIVERIES[0]).repartition(5))
+    assert tables.clean_table().count() == 10
+    assert len(list(tmp_path.glob("clean/delivery=[0-9a-f]*/*.parquet"))) == 1
