@@ -61,6 +61,15 @@ def test_occupancy_forecast_beats_the_average(spark, folder):
     assert scored.count() > 0 and mae < mae_mean
 
 
+def test_group_means_leave_out_the_own_session(spark):
+    rows = [("A", "1", "X", 1, 0.2), ("A", "1", "X", 2, 0.4), ("A", None, "Y", 1, 0.9), ("A", "1", "X", 3, 0.7), (None, "1", "X", 3, 0.1), ("B", "1", "Z", 3, 0.3)]
+    df = spark.createDataFrame(rows, "cinema string, hall string, film string, day int, y double")
+    found = learning._encode(df, {"p": F.col("day") <= 2}, {"p": 0.5}).collect()
+    means = {(r.cinema, r.film, r.day): tuple(round(v, 6) for v in (r.p_baseline, r.p_hall, r.p_film)) for r in found}
+    assert means == {("A", "X", 1): (0.4, 0.4, 0.4), ("A", "X", 2): (0.2, 0.2, 0.2), ("A", "Y", 1): (0.3, 0.3, 0.5),
+                     ("A", "X", 3): (0.3, 0.3, 0.3), (None, "X", 3): (0.5, 0.5, 0.3), ("B", "Z", 3): (0.5, 0.5, 0.5)}
+
+
 def test_planted_block_bookings_are_told_from_full_houses(spark):
     # Made-up sessions: film M is minor; its block bookings cost twice the usual price.
     rows = [("A", "H", f"F{i % 20}", "none", i, 100, 60, 60 * (30.0 + i % 7)) for i in range(2000)]

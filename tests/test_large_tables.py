@@ -57,3 +57,7 @@ def test_block_bookings_keep_only_what_they_use(spark, monkeypatch):
     retained = _report(spark).retained.withColumn("format", F.lit("none"))
     assert learning.block_bookings(retained).count() == 0
     assert not {"file_name", "landed_at", "occupancy_text", "revenue"} & set(kept[0])
+
+
+def test_sessions_of_a_forecast_do_not_move_again(spark, data_dir):
+    assert _moved(learning.occupancy_forecast(spark, f"{data_dir}/sf0.001")) == []
