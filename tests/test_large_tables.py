@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from seatwise.operators import approx, quality
+from seatwise.operators import approx, quality, timetable
 from seatwise.plans import learning, scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
@@ -61,3 +61,10 @@ def test_block_bookings_keep_only_what_they_use(spark, monkeypatch):
 
 def test_sessions_of_a_forecast_do_not_move_again(spark, data_dir):
     assert _moved(learning.occupancy_forecast(spark, f"{data_dir}/sf0.001")) == []
+
+
+def test_slots_are_lined_up_where_their_pair_is(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(timetable, "materialize", lambda df: kept.extend(_moved(df)) or df.localCheckpoint())
+    assert timetable.demand_timetable(_report(spark).retained).count() == 3
+    assert len([columns for columns in kept if "seats" in columns]) == 1
