@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from seatwise.operators import approx, quality, timetable
+from seatwise.operators import approx, draw, quality, timetable
 from seatwise.plans import learning, scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
@@ -63,6 +63,13 @@ def test_sessions_of_a_forecast_do_not_move_again(spark, data_dir):
     assert _moved(learning.occupancy_forecast(spark, f"{data_dir}/sf0.001")) == []
 
 
+def test_factors_come_to_the_cells(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(draw, "materialize", lambda df: kept.append(df.columns) or df.localCheckpoint())
+    assert draw.film_draw_index(_report(spark).retained).count() == 3
+    assert len([columns for columns in kept if set(draw.KINDS) <= set(columns)]) == 1
+
+
 def test_slots_are_lined_up_where_their_pair_is(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(timetable, "materialize", lambda df: kept.extend(_moved(df)) or df.localCheckpoint())
