@@ -32,6 +32,12 @@ def test_wide_files_feed_names_and_names_that_clash(spark, tmp_path):
     assert (other.status, other.status_csv, other.admissions, other["备注"], other.c0) == ("开启", "own", 7, "note quoted", None)
 
 
+@pytest.mark.parametrize("line, alone", [('a,"b ""c""",', True), ("", True), ('a,"b', False), ('x","y', False), ('a"b,c', False), ("a\rb", False), ("  ", False)])
+def test_lines_that_are_records(spark, tmp_path, line, alone):
+    (tmp_path / "file").write_bytes(f"a,b\n{line}\nc\n".encode())
+    assert daily_csv._one_record_a_line(spark, str(tmp_path / "file")) == alone
+
+
 def test_problems_are_named_and_stop_the_report(spark, tmp_path):
     good = [session() for _ in range(3)]
     write(tmp_path, "f", "20250602", HEADER, *good, session(admissions=""), session(seats="--"), session(seats="", film=""),
