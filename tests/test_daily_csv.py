@@ -32,6 +32,21 @@ def test_wide_files_feed_names_and_names_that_clash(spark, tmp_path):
     assert (other.status, other.status_csv, other.admissions, other["备注"], other.c0) == ("开启", "own", 7, "note quoted", None)
 
 
+def test_large_files_are_read_in_parts_unless_a_record_goes_on(spark, tmp_path):
+    write(tmp_path / "plain", "f", "20250602", HEADER, *[session(film='"X, ""Y"""') for _ in range(40)])
+    write(tmp_path / "long", "f", "20250602", HEADER, *[session(film='"X\nY"') for _ in range(40)])
+    usual = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in usual:
+        spark.conf.set(key, "500b")
+    try:
+        plain, long = (daily_csv.read_daily_csv(spark, str(tmp_path / name)) for name in ("plain", "long"))
+        assert plain.rdd.getNumPartitions() > 1 and long.rdd.getNumPartitions() == 1
+        assert [r.film for r in plain.collect()] == ['X, "Y"'] * 40 and [r.film for r in long.collect()] == ["X\nY"] * 40
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+
+
 @pytest.mark.parametrize("line, alone", [('a,"b ""c""",', True), ("", True), ('a,"b', False), ('x","y', False), ('a"b,c', False), ("a\rb", False), ("  ", False)])
 def test_lines_that_are_records(spark, tmp_path, line, alone):
     (tmp_path / "file").write_bytes(f"a,b\n{line}\nc\n".encode())
