@@ -28,7 +28,6 @@ that they replace.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from seatwise import schema
@@ -176,35 +175,32 @@ class DeliveryTables:
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Apply one micro-batch of landed rows (one or more whole deliveries)."""
-        landed = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        ranged = landed.where(file_date_of("file_name").between(F.lit(self.start), F.lit(self.end)))
-        rows = typed_sessions(ranged).withColumn("delivery", delivery_key())
-        try:
-            index = self._index(landed)
-            self._write(index.drop("alert"), "deliveries")
-            if {"clean", "box_office", "pair_sums", "ranking"} & set(self.outputs):
-                clean = clean_sessions(rows)
-                if "clean" in self.outputs:
-                    # Few deliveries to a task: each sorts its rows by delivery to write them.
-                    self._write(clean.hint("rebalance", "delivery"), "clean")
-                if "box_office" in self.outputs:
-                    self._write(cinema_daily_box_office(clean, ("delivery",)), "box_office")
-                if "pair_sums" in self.outputs or "ranking" in self.outputs:
-                    self._write(pair_sums(clean, ("delivery",)), "pair_sums")
-            if "quarantine" in self.outputs:
-                self._write(quality.quarantine(rows.drop("delivery")).withColumn("delivery", delivery_key()),
-                            "quarantine")
-            if "alerts" in self.outputs:
-                self._write(index.where("alert").drop("alert")
-                            .select("file_name", "landed_at", "file_date", "hours_late", "rows", "redelivery",
-                                    "delivery"), "alerts")
-            if "ranking" in self.outputs:
-                totals = self._refresh_totals(index, batch_id or 0)
-                snapshot = cinema_ranking(film_metrics(kept_pairs(totals, "retained"))).withColumn("snapshot", F.lit(batch_id or 0))
-                (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("snapshot").parquet(self.path("ranking")))
-        finally:
-            landed.unpersist()
+        index = materialize(self._index(batch))
+        self._write(index.drop("alert"), "deliveries")
+        # File dates and keys are worked out once per delivery and come to its rows.
+        known = index.where(F.col("file_date").between(F.lit(self.start), F.lit(self.end))).select("file_name", "landed_at", "file_date", "delivery")
+        rows = typed_sessions(batch.join(sized_side(known), ["file_name", "landed_at"]), keep=["delivery"])
+        if {"clean", "box_office", "pair_sums", "ranking"} & set(self.outputs):
+            clean = clean_sessions(rows)
+            if "clean" in self.outputs:
+                # Few deliveries to a task: each sorts its rows by delivery to write them.
+                self._write(clean.hint("rebalance", "delivery"), "clean")
+            if "box_office" in self.outputs:
+                self._write(cinema_daily_box_office(clean, ("delivery",)), "box_office")
+            if "pair_sums" in self.outputs or "ranking" in self.outputs:
+                self._write(pair_sums(clean, ("delivery",)), "pair_sums")
+        if "quarantine" in self.outputs:
+            self._write(quality.quarantine(rows.drop("delivery")).withColumn("delivery", delivery_key()),
+                        "quarantine")
+        if "alerts" in self.outputs:
+            self._write(index.where("alert").drop("alert")
+                        .select("file_name", "landed_at", "file_date", "hours_late", "rows", "redelivery",
+                                "delivery"), "alerts")
+        if "ranking" in self.outputs:
+            totals = self._refresh_totals(index, batch_id or 0)
+            snapshot = cinema_ranking(film_metrics(kept_pairs(totals, "retained"))).withColumn("snapshot", F.lit(batch_id or 0))
+            (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("snapshot").parquet(self.path("ranking")))
 
     def _index(self, landed: DataFrame) -> DataFrame:
         """Index rows of this batch's deliveries, with lateness and re-delivery.
@@ -213,10 +209,9 @@ class DeliveryTables:
         re-delivery when an earlier delivery of its file is already indexed
         or arrives in the same batch.
         """
-        batch = (landed.withColumn("delivery", delivery_key())
-                 .groupBy("delivery", "file_name", "landed_at")
-                 .agg(F.count(F.lit(1)).alias("rows"))
-                 .withColumn("file_date", file_date_of("file_name")))
+        batch = materialize(landed.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+                            .withColumn("delivery", delivery_key())
+                            .withColumn("file_date", file_date_of("file_name")))
         seen = (self.read("deliveries").join(sized_side(batch.select("file_name").distinct()), "file_name",
                                              "left_semi")
                 .select("file_name", F.col("landed_at").alias("_seen_at")))
