@@ -3,6 +3,7 @@
 import datetime as dt
 
 from seatwise.plans.report import ReportInputs
+from seatwise.streaming import deliveries
 from seatwise.streaming.deliveries import DeliveryTables
 from tests.builders import row, screenings
 
@@ -53,3 +54,14 @@ def test_the_sessions_of_a_delivery_are_written_together(spark, tmp_path):
     tables.apply(screenings(spark, DELIVERIES[0]).repartition(5))
     assert tables.clean_table().count() == 10
     assert len(list(tmp_path.glob("clean/delivery=[0-9a-f]*/*.parquet"))) == 1
+
+
+def test_file_dates_and_keys_come_from_the_deliveries(spark, tmp_path, monkeypatch):
+    seen, typed = [], deliveries.typed_sessions
+    monkeypatch.setattr(deliveries, "typed_sessions", lambda raw, **kw: seen.append(set(raw.columns)) or typed(raw, **kw))
+    tables = DeliveryTables(spark, str(tmp_path), START, END, outputs=("box_office",))
+    tables.create()
+    seen.clear()
+    tables.apply(screenings(spark, DELIVERIES[0]))
+    assert any({"file_date", "delivery"} <= columns for columns in seen)
+    assert sorted((r.cinema, r.sessions) for r in tables.box_office_table().collect()) == [("A", 6), ("B", 4)]
