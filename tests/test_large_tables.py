@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from seatwise.operators import approx, draw, quality, timetable
-from seatwise.plans import learning, scoped
+from seatwise.plans import jobs, learning, scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
 from seatwise.sources.landed import current_sessions
@@ -75,3 +75,10 @@ def test_slots_are_lined_up_where_their_pair_is(spark, monkeypatch):
     monkeypatch.setattr(timetable, "materialize", lambda df: kept.extend(_moved(df)) or df.localCheckpoint())
     assert timetable.demand_timetable(_report(spark).retained).count() == 3
     assert len([columns for columns in kept if "seats" in columns]) == 1
+
+
+def test_metrics_after_exclusions_read_the_written_sessions(spark, tmp_path, monkeypatch):
+    moved, metrics = [], jobs.metrics_from_rows
+    monkeypatch.setattr(jobs, "metrics_from_rows", lambda rows: moved.extend(_moved(rows)) or metrics(rows))
+    paths = jobs.run_report(spark, screenings(spark, expand(SPEC)), str(tmp_path), private_bookings=True)
+    assert moved == [] and [r.cinema for r in spark.read.parquet(paths["cinema_ranking"]).collect()] == ["A"]
