@@ -15,7 +15,7 @@ STAGES = ("landed", "current", "in_business_day", "cleaned", "non_empty", "retai
 
 
 def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOUR,
-                 open_statuses=OPEN_STATUSES, sparse_max: int = 2, format_tags=FORMAT_TAGS) -> DataFrame:
+                 open_statuses=OPEN_STATUSES, sparse_max: int = 2, format_tags=FORMAT_TAGS, sums: DataFrame | None = None) -> DataFrame:
     """Rows remaining and removed at each stage, from one pass over the rows.
 
     Each landed row is tagged with the stages it reaches and counted per
@@ -23,6 +23,8 @@ def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOU
     so a hot pair adds one partial row per task.  The per-pair counts also
     decide sparseness, and a second aggregation over that small table gives
     the totals.  Rows without a cinema are never sparse, as in the report.
+    If the report's ``sums`` per pair are at hand, they decide sparseness, and
+    the rows are only counted.
     """
     latest = current_files(raw, start, end).withColumn("_current", F.lit(True))
     rows = raw.join(sized_side(latest), ["file_name", "landed_at"], "left")
@@ -42,18 +44,22 @@ def stage_counts(raw: DataFrame, start, end, day_start_hour: int = DAY_START_HOU
                .otherwise(normalize_title("film", format_tags))).cast("string").alias("film"),
     )
     non_empty = F.col("_cleaned") & ~is_empty_session()
-    per_pair = rows.groupBy(*PAIR).agg(
+    counts = [
         F.count(F.lit(1)).alias("landed"),
         F.count_if("_is_current").alias("current"),
         F.count_if("_in_day").alias("in_business_day"),
         F.count_if("_cleaned").alias("cleaned"),
         F.count_if(non_empty).alias("non_empty"),
-    )
-    kept = F.col("cinema").isNull() | (F.col("cleaned") > sparse_max)
-    totals = per_pair.agg(
-        *[F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in STAGES[:-1]],
-        F.coalesce(F.sum(F.when(kept, F.col("non_empty"))), F.lit(0)).alias("retained"),
-    )
+    ]
+    if sums is None:
+        kept = F.col("cinema").isNull() | (F.col("cleaned") > sparse_max)
+        totals = rows.groupBy(*PAIR).agg(*counts).agg(
+            *[F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in STAGES[:-1]],
+            F.coalesce(F.sum(F.when(kept, F.col("non_empty"))), F.lit(0)).alias("retained"),
+        )
+    else:
+        sparse = sums.where(F.col("session_count") <= sparse_max).agg(F.coalesce(F.sum("retained__session_count"), F.lit(0)).alias("_sparse"))
+        totals = rows.agg(*counts).crossJoin(F.broadcast(sparse)).withColumn("retained", F.col("non_empty") - F.col("_sparse"))
     parts = []
     for i, stage in enumerate(STAGES):
         removed = F.lit(None).cast("long") if i == 0 else F.col(STAGES[i - 1]) - F.col(stage)

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from seatwise.operators import approx, draw, quality, timetable
+from seatwise.operators import approx, audit, draw, quality, timetable
 from seatwise.plans import jobs, learning, scoped
 from seatwise.plans.jobs import END, START
 from seatwise.plans.report import ReportInputs
@@ -82,3 +82,12 @@ def test_metrics_after_exclusions_read_the_written_sessions(spark, tmp_path, mon
     monkeypatch.setattr(jobs, "metrics_from_rows", lambda rows: moved.extend(_moved(rows)) or metrics(rows))
     paths = jobs.run_report(spark, screenings(spark, expand(SPEC)), str(tmp_path), private_bookings=True)
     assert moved == [] and [r.cinema for r in spark.read.parquet(paths["cinema_ranking"]).collect()] == ["A"]
+
+
+def test_stage_counts_of_a_report_move_no_sessions(spark):
+    raw = screenings(spark, expand([*SPEC, ("B", "Z", 1, 0, 0, 0), ("A", "X", 1, 0, 0, 0)]))
+    report = ReportInputs.from_raw(raw, START, END)
+    counts = audit.stage_counts(raw, START, END, sums=report.sums)
+    assert sorted(counts.collect()) == sorted(audit.stage_counts(raw, START, END).collect())
+    report.keep_sums()
+    assert not [c for c in _moved(audit.stage_counts(raw, START, END, sums=report.sums)) if "film" in c]
