@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from seatwise.plans import jobs
 from seatwise.sources import daily_csv
+from tests.plans import plan_text
 
 HEADER = ["影院", "影厅", "影片", "场次时间", "场次状态", "票房", "人数", "总座位数"]
 
@@ -47,6 +48,13 @@ def test_large_files_are_read_in_parts_unless_a_record_goes_on(spark, tmp_path):
             spark.conf.set(key, value)
 
 
+def test_headers_are_found_without_parsing_the_files_again(spark, tmp_path):
+    write(tmp_path, "f", "20250602", ['"note, quoted"', *(f'"{name}"' for name in HEADER)], ["x", *session()])
+    _, headers = daily_csv._cells(spark, str(tmp_path))
+    assert "Scan csv" not in plan_text(headers)
+    assert [r.cells[:9] for r in headers.collect()] == [["note, quoted", *HEADER]]
+
+
 @pytest.mark.parametrize("line, alone", [('a,"b ""c""",', True), ("", True), ('a,"b', False), ('x","y', False), ('a"b,c', False), ("a\rb", False), ("  ", False)])
 def test_lines_that_are_records(spark, tmp_path, line, alone):
     (tmp_path / "file").write_bytes(f"a,b\n{line}\nc\n".encode())
